@@ -42,7 +42,7 @@ def strict_date(c: Column | str, pattern: str = ISO_DATE) -> Column:
     """Parse text as a date in exactly ``yyyy-MM-dd``; anything else is NULL."""
     c = col_of(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit(pattern))
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, pattern)
     )
 
 
