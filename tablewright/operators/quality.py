@@ -465,6 +465,24 @@ def write_split(
         cached.unpersist()
 
 
+def sides(valid: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Both outputs of a split stacked, with ``side`` and per-row issue counts."""
+    cols = valid.columns
+    return valid.select(
+        *cols,
+        F.lit("valid").alias("side"),
+        F.lit(0).alias("error_count"),
+        F.lit(0).alias("warning_count"),
+    ).unionByName(
+        quarantine.select(
+            *cols,
+            F.lit("quarantine").alias("side"),
+            error_count().alias("error_count"),
+            warning_count().alias("warning_count"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -238,7 +238,7 @@ def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: in
     A global sort range-partitions the rows; each sorted partition is
     numbered locally, and the (tiny) per-partition counts give the offsets.
     """
-    names = [f"__o{i}" for i in range(len(order_by))]
+    names = [f"__ix{i}" for i in range(len(order_by))]
     ranged = df.select("*", *[c.alias(n) for c, n in zip(order_by, names)]).orderBy(*names)
     tagged = ranged.withColumn("__part", F.spark_partition_id())
     local = tagged.withColumn(

@@ -115,7 +115,7 @@ def write_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         run = snaps.filter(F.col("snapshot_date") == F.lit(day))
         for _attempt in range(2):
             write_run_snapshot(run, path, day.strftime("%Y%m%d"), cols, ("run_id", "market"))
-    return spark.read.parquet(path).select(*cols, "run_id")
+    return spark.read.parquet(path).select(*cols, F.col("run_id").cast("string").alias("run_id"))
 
 
 def scd2_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
