@@ -402,18 +402,29 @@ def annotate(
             bad, msg = _row_condition(r, df.schema, now)
             bad = F.coalesce(bad, F.lit(False))
         hit = _scope(r) & bad if r.filter else bad
-        by_level[r.criticality].append(F.when(hit, _issue(r, msg)))
-    out = []
-    for lvl, name in (("error", "_errors"), ("warn", "_warnings")):
-        items = by_level[lvl]
-        if items:
-            arr = F.array_compact(F.array(*items))
-            out.append(F.when(F.size(arr) > 0, arr).cast(ISSUES_TYPE).alias(name))
-        else:
-            out.append(F.lit(None).cast(ISSUES_TYPE).alias(name))
+        by_level[r.criticality].append((hit, _issue(r, msg)))
+    out = [_issue_array(by_level["error"]).alias("_errors"), _issue_array(by_level["warn"]).alias("_warnings")]
     return work.select(*[F.col(f"`{c}`") for c in original], *out)
 
 
+def _issue_array(items: list[tuple[Column, Column]]) -> Column:
+    """Issues of the rules a row breaks, in rule order; NULL when it breaks none.
+
+    Built from ``concat`` of one- or zero-element arrays rather than a
+    filter over an array, so the projection stays inside whole-stage codegen;
+    the shared hit conditions are evaluated once by subexpression elimination.
+    """
+    if not items:
+        return F.lit(None).cast(ISSUES_TYPE)
+    empty = F.array().cast(ISSUES_TYPE)
+    any_hit = None
+    parts = []
+    for hit, issue in items:
+        any_hit = hit if any_hit is None else any_hit | hit
+        parts.append(F.when(hit, F.array(issue)).otherwise(empty))
+    return F.when(any_hit, F.concat(*parts)).cast(ISSUES_TYPE)
+
+
 def error_count() -> Column:
     return F.coalesce(F.size("_errors"), F.lit(0)).cast("int")
 
