@@ -67,7 +67,8 @@ def fixed_point(c: Column | str, decimals: int = 2) -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
+    """Text that is exactly one JSON object (the parser alone accepts trailing text)."""
+    return text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_parse_json(text).isNotNull()
 
 
 def parse_json_repaired(c: Column | str, schema: T.StructType) -> Column:
