@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# Stands for a quoted empty field while parsing: Spark would otherwise read
+# both an empty quoted field and an unquoted empty field as NULL.
+EMPTY_MARK = "\u0000empty\u0000"
 
 # Options for RFC 4180 style CSV: quotes are escaped by doubling, NULL is an
 # unquoted empty field, empty text a quoted empty field, blanks are kept.
@@ -17,7 +20,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -36,14 +38,21 @@ def read_csv(
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (
-        spark.read.options(**{**CSV_OPTIONS, **options})
+        spark.read.options(**{**CSV_OPTIONS, "emptyValue": EMPTY_MARK, **options})
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(with_corrupt)
         .csv(path)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    rows = raw.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    rows = raw.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in schema.fields
+        ]
+    )
     rejects = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
     return rows, rejects
 
@@ -51,6 +60,6 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, single_file: bool = True, **options: str) -> None:
     """Write a headed CSV export with the same conventions ``read_csv`` expects."""
     out = df.coalesce(1) if single_file else df
-    out.write.options(**{**CSV_OPTIONS, **options}).option("quoteAll", "false").mode(
+    out.write.options(**{**CSV_OPTIONS, "emptyValue": '""', **options}).option("quoteAll", "false").mode(
         "errorifexists"
     ).csv(path)
