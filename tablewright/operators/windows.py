@@ -257,3 +257,69 @@ def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: in
         .withColumn(out, (F.col("__local") + F.col("__off") + (start - 1)).cast("int"))
         .drop("__part", "__local", "__off", *names)
     )
+
+
+def rank_buckets(
+    df: DataFrame, key: str, value: str, plan: DataFrame
+) -> DataFrame:
+    """Descending value boundaries that cut each hot key into ``salts`` ranges.
+
+    ``plan`` lists hot keys with their number of ranges (a small, bounded
+    table). Boundaries are approximate quantiles from a mergeable sketch, so
+    computing them never gathers a key's values in one place.
+    """
+    hot = df.join(F.broadcast(plan.select(key, "salts")), key)
+    per_key = hot.groupBy(key).agg(
+        F.max("salts").alias("__n"),
+        F.percentile_approx(value, F.array(*[F.lit(i / 64.0) for i in range(1, 64)]), 10_000).alias("__q"),
+    )
+    # Keep n - 1 of the 63 quantiles, evenly spaced, highest first.
+    picks = F.transform(
+        F.sequence(F.lit(1), F.col("__n") - 1),
+        lambda i: F.element_at(F.col("__q"), F.floor(i * 64 / F.col("__n")).cast("int")),
+    )
+    return per_key.select(key, F.reverse(F.array_distinct(picks)).alias("__bounds"))
+
+
+def ranks_skew_safe(
+    df: DataFrame,
+    key: str,
+    value: str,
+    tie_breaker: str,
+    bounds: DataFrame | None = None,
+) -> DataFrame:
+    """row_num, rnk and dense_rnk per ``key`` by ``value`` descending (NULLs last).
+
+    Hot keys (those in ``bounds``) are cut into value ranges; equal values
+    always share a range, so ranks inside a range plus the row and distinct
+    value counts of the ranges before it equal the ranks over the whole key.
+    Other keys form a single range and behave like a plain window.
+    """
+    if bounds is None:
+        return ranks(df, [key], [F.col(value).desc_nulls_last()], [F.col(tie_breaker)])
+    b = F.broadcast(bounds)
+    with_b = df.join(b, key, "left")
+    v = F.col(value)
+    above = F.size(F.filter(F.coalesce("__bounds", F.array().cast(bounds.schema["__bounds"].dataType)),
+                            lambda x: x > v))
+    nbounds = F.coalesce(F.size("__bounds"), F.lit(0))
+    d = with_b.withColumn(BUCKET, F.when(v.isNull(), nbounds + 1).otherwise(above)).drop("__bounds")
+    order = [v.desc_nulls_last()]
+    local = ranks(d, [key, BUCKET], order, [F.col(tie_breaker)])
+    stats = d.groupBy(key, BUCKET).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("__vals"),
+    )
+    w = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        key, BUCKET,
+        F.coalesce(F.sum("__rows").over(w), F.lit(0)).alias("__rows_before"),
+        F.coalesce(F.sum("__vals").over(w), F.lit(0)).alias("__vals_before"),
+    )
+    out = local.join(offsets, [key, BUCKET])
+    return out.select(
+        *df.columns,
+        (F.col("row_num") + F.col("__rows_before")).cast("int").alias("row_num"),
+        (F.col("rnk") + F.col("__rows_before")).cast("int").alias("rnk"),
+        (F.col("dense_rnk") + F.col("__vals_before")).cast("int").alias("dense_rnk"),
+    )

@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators import windows
+from tablewright.operators import skew, windows
 from tablewright.plans.common import current_lines, table, with_order_day
 from tablewright.functions.columns import strict_date
 
 MONEY = T.DecimalType(28, 2)
+# Orders of one hot customer ranked together in one task, at most.
+ORDERS_PER_RANGE = 200_000
 LINE_ORDER = ["event_time", "order_id", "line_no"]
 
 
 def rank_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each customer's orders ranked by order total: row number, rank, dense rank."""
+    """Each customer's orders ranked by order total: row number, rank, dense rank.
+
+    Customers with very many orders (the guest account) are ranked in value
+    ranges spread over several tasks; see ``windows.ranks_skew_safe``.
+    """
     lines = current_lines(spark, tables_dir)
     orders = (
         lines.groupBy("order_id")
@@ -30,12 +36,11 @@ def rank_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .filter(F.col("customer_id").isNotNull())
     )
-    ranked = windows.ranks(
-        orders,
-        ["customer_id"],
-        [F.col("order_total").desc_nulls_last()],
-        [F.col("order_id")],
+    plan = skew.materialize_plan(
+        skew.salt_plan(skew.hot_keys(orders, "customer_id"), ORDERS_PER_RANGE, 256), "customer_id"
     )
+    bounds = windows.rank_buckets(orders, "customer_id", "order_total", plan)
+    ranked = windows.ranks_skew_safe(orders, "customer_id", "order_total", "order_id", bounds)
     return ranked.select("customer_id", "order_id", "order_total", "row_num", "rnk", "dense_rnk")
 
 

@@ -85,3 +85,17 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
     sizes = [r["count"] for r in spread]
     assert len(sizes) == plan.first()["salts"]
     assert max(sizes) <= 1.3 * (sum(sizes) / len(sizes))
+
+
+def test_skew_safe_ranks_equal_plain_ranks(spark):
+    # Made-up orders: customer 1 is hot with many tied and NULL totals.
+    rows = [(1, i, None if i % 17 == 0 else (i * 37) % 200) for i in range(3000)]
+    rows += [(k, 10_000 + k * 10 + j, (k * j) % 7) for k in range(2, 30) for j in range(k % 6)]
+    df = spark.createDataFrame(rows, "k bigint, id bigint, v int")
+    plan = skew.materialize_plan(skew.salt_plan(skew.hot_keys(df, "k", min_count=100), 300, 64), "k")
+    bounds = windows.rank_buckets(df, "k", "v", plan)
+    assert len(bounds.first()["__bounds"]) > 3
+    got = windows.ranks_skew_safe(df, "k", "v", "id", bounds)
+    want = windows.ranks(df, ["k"], [F.col("v").desc_nulls_last()], [F.col("id")])
+    cols = ["k", "id", "row_num", "rnk", "dense_rnk"]
+    assert as_set(got, cols) == as_set(want, cols)
