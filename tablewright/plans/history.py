@@ -78,28 +78,31 @@ def load_dimension_with_history(spark: SparkSession, tables_dir: str) -> DataFra
         current = h.latest_snapshot_rows(incoming, DIM_KEYS, DIM_SCOPE, "snapshot_date", "extracted_at")
         stored = spark.read.parquet(f"{history_path}/v{i}")
         new_history, labels = h.apply_snapshot(
-            stored, current, DIM_KEYS, DIM_TRACKED, DIM_UNTRACKED, DIM_SCOPE, day
+            stored, current, DIM_KEYS, DIM_TRACKED, DIM_UNTRACKED, DIM_SCOPE, day, persist=True
         )
-        new_history.write.parquet(f"{history_path}/v{i + 1}")
-        counts = labels.groupBy("market").agg(
-            F.count_if(F.col("action") == h.INSERT).alias("inserted"),
-            F.count_if(F.col("action") == h.UPSERT).alias("updated"),
-            F.count_if(F.col("action") == h.DELETE).alias("deleted"),
-            F.count_if(F.col("action") == h.NO_ACTION).alias("unchanged"),
-        )
-        rows_in = incoming.groupBy("market").agg(F.count(F.lit(1)).alias("incoming_rows"))
-        (
-            rows_in.join(counts, "market", "left")
-            .select(
-                F.lit(day).alias("snapshot_date"),
-                "market",
-                "incoming_rows",
-                *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted", "updated", "deleted", "unchanged")],
-                F.lit(run_id).alias("run_id"),
+        try:
+            new_history.write.parquet(f"{history_path}/v{i + 1}")
+            counts = labels.groupBy("market").agg(
+                F.count_if(F.col("action") == h.INSERT).alias("inserted"),
+                F.count_if(F.col("action") == h.UPSERT).alias("updated"),
+                F.count_if(F.col("action") == h.DELETE).alias("deleted"),
+                F.count_if(F.col("action") == h.NO_ACTION).alias("unchanged"),
             )
-            .write.mode("append")
-            .parquet(log_path)
-        )
+            rows_in = incoming.groupBy("market").agg(F.count(F.lit(1)).alias("incoming_rows"))
+            (
+                rows_in.join(counts, "market", "left")
+                .select(
+                    F.lit(day).alias("snapshot_date"),
+                    "market",
+                    "incoming_rows",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted", "updated", "deleted", "unchanged")],
+                    F.lit(run_id).alias("run_id"),
+                )
+                .write.mode("append")
+                .parquet(log_path)
+            )
+        finally:
+            labels.unpersist()
     return spark.read.parquet(log_path).select(
         "snapshot_date", "market", "incoming_rows", "inserted", "updated", "deleted", "unchanged"
     )
