@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 BUCKET = "__bucket"
 
@@ -269,15 +270,19 @@ def rank_buckets(
     computing them never gathers a key's values in one place.
     """
     hot = df.join(F.broadcast(plan.select(key, "salts")), key)
+    grid = 256
     per_key = hot.groupBy(key).agg(
-        F.max("salts").alias("__n"),
-        F.percentile_approx(value, F.array(*[F.lit(i / 64.0) for i in range(1, 64)]), 10_000).alias("__q"),
-    )
-    # Keep n - 1 of the 63 quantiles, evenly spaced, highest first.
-    picks = F.transform(
-        F.sequence(F.lit(1), F.col("__n") - 1),
-        lambda i: F.element_at(F.col("__q"), F.floor(i * 64 / F.col("__n")).cast("int")),
+        F.least(F.max("salts"), F.lit(grid)).alias("__n"),
+        F.percentile_approx(value, F.array(*[F.lit(i / grid) for i in range(1, grid)]), 10_000).alias("__q"),
     )
+    # Keep n - 1 of the quantiles, evenly spaced, highest first; one range needs none.
+    picks = F.when(
+        F.col("__n") > 1,
+        F.transform(
+            F.sequence(F.lit(1), F.col("__n") - 1),
+            lambda i: F.element_at(F.col("__q"), F.floor(i * grid / F.col("__n")).cast("int")),
+        ),
+    ).otherwise(F.array().cast(ArrayType(df.schema[value].dataType)))
     return per_key.select(key, F.reverse(F.array_distinct(picks)).alias("__bounds"))
 
 
