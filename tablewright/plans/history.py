@@ -202,3 +202,44 @@ ORDER_TARGET_SCHEMA = T.StructType(
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed feed's schema against the curated target, with values each retype loses."""
     return h.schema_drift(table(spark, tables_dir, "order_feed"), ORDER_TARGET_SCHEMA)
+
+
+SNAPSHOT_COMPARED = ["customer_id", "customer_name", "city", "country", "tier"]
+
+
+def removed_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each snapshot that the market's next snapshot no longer carries.
+
+    The previous snapshot's rows are tagged with the next snapshot date and
+    one multiset difference (EXCEPT ALL, NULL equal to NULL, repeats
+    counted) is taken against all snapshots at once.
+    """
+    from pyspark.sql import Window
+
+    snaps = table(spark, tables_dir, "dim_snapshots")
+    dates = snaps.select("market", "snapshot_date").distinct()
+    following = dates.select(
+        "market", "snapshot_date",
+        F.lead("snapshot_date").over(Window.partitionBy("market").orderBy("snapshot_date")).alias("__next"),
+    )
+    earlier = (
+        snaps.join(F.broadcast(following), ["market", "snapshot_date"])
+        .filter(F.col("__next").isNotNull())
+        .select("market", F.col("__next").alias("snapshot_date"), *SNAPSHOT_COMPARED)
+    )
+    return earlier.exceptAll(snaps.select("market", "snapshot_date", *SNAPSHOT_COMPARED))
+
+
+def customer_records_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records of the extract and of the change feed stacked by column name.
+
+    Columns one source lacks are NULL in its rows; ``record_source`` says
+    where each row came from.
+    """
+    extract = table(spark, tables_dir, "customer_master").withColumn("record_source", F.lit("extract"))
+    changes = table(spark, tables_dir, "profile_changes").select(
+        "customer_id", "customer_name", "city", "country",
+        F.col("change_time").alias("updated_at"), "source_system",
+        F.lit("change_feed").alias("record_source"),
+    )
+    return extract.unionByName(changes, allowMissingColumns=True)

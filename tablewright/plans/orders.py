@@ -22,7 +22,7 @@ from tablewright.functions.columns import (
 )
 from tablewright.operators import joins, versions, windows
 from tablewright.operators import quality as q
-from tablewright.operators.shaping import load_window
+from tablewright.operators.shaping import load_window, stamp_audit
 from tablewright.plans.common import (
     CHECK_TIME,
     conform_order_lines,
@@ -93,9 +93,7 @@ def curate_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.validate_rules(rules, conformed.schema)
     annotated = q.annotate(conformed, rules, as_of=CHECK_TIME, validate=False)
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-    stamped = annotated.withColumns(
-        {"run_id": F.lit(run_id), "loaded_at": F.current_timestamp()}
-    )
+    stamped = stamp_audit(annotated, "ORDERS", None, run_id)
     valid_path = fresh_path(spark, "curated_order_lines")
     quarantine_path = fresh_path(spark, "order_lines_quarantine")
     counts = q.write_split(stamped, valid_path, quarantine_path)

@@ -104,3 +104,18 @@ def test_rerun_of_a_snapshot_run_changes_nothing(spark, sf001):
     first = jobs.write_dimension_snapshot(spark, sf001)
     snaps = spark.read.parquet(f"{sf001}/dim_snapshots.parquet")
     assert first.count() == snaps.count()
+
+
+def test_applying_a_snapshot_twice_changes_nothing(spark, sf001):
+    snaps = spark.read.parquet(f"{sf001}/dim_snapshots.parquet")
+    day = snaps.agg(F.max("snapshot_date")).first()[0]
+    current = h.latest_snapshot_rows(
+        snaps.filter(F.col("snapshot_date") == day), ["customer_id"], ["market"], "snapshot_date", "extracted_at"
+    )
+    empty = spark.createDataFrame([], jobs.HISTORY_SCHEMA)
+    once, _ = h.apply_snapshot(empty, current, ["customer_id"], TRACKED, ["loyalty_points"], ["market"], day)
+    once = once.cache()
+    twice, labels = h.apply_snapshot(once, current, ["customer_id"], TRACKED, ["loyalty_points"], ["market"], day)
+    cols = jobs.HISTORY_SCHEMA.fieldNames()
+    assert rows(twice, cols) == rows(once, cols)
+    assert {r["action"] for r in labels.collect()} == {"NO ACTION"}
