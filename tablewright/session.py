@@ -55,3 +55,31 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def scale_settings(input_bytes: int, executor_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Session settings sized for a job reading ``input_bytes``.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two waves of tasks); adaptive execution then coalesces small
+    partitions, splits skewed join partitions and switches joins to
+    broadcast only once runtime sizes prove a side small.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict) -> None:
+    """Set runtime SQL settings on a session (static settings are left alone)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

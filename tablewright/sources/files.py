@@ -57,8 +57,12 @@ def read_csv(
     return rows, rejects
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True, **options: str) -> None:
-    """Write a headed CSV export with the same conventions ``read_csv`` expects."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, **options: str) -> None:
+    """Write a headed CSV export with the same conventions ``read_csv`` expects.
+
+    ``single_file`` funnels the export through one task; use it only for
+    exports known to be small.
+    """
     out = df.coalesce(1) if single_file else df
     out.write.options(**{**CSV_OPTIONS, "emptyValue": '""', **options}).option("quoteAll", "false").mode(
         "errorifexists"

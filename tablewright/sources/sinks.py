@@ -199,5 +199,9 @@ def order_by_aliases(order_by: Sequence[Column]) -> list[Column]:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write report lines as one text file, in line order."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)
+    """Write report lines as text in line order.
+
+    The global sort range-partitions the lines, so part files sorted by name
+    hold consecutive line ranges; no single task has to hold the report.
+    """
+    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
