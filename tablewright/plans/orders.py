@@ -350,3 +350,19 @@ def upsert_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strict_order_day(df: DataFrame) -> DataFrame:
     return df.withColumn("order_day", strict_date("order_date"))
+
+
+def market_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the daily market totals in a typed catalog table and query it with SQL.
+
+    The table is created if the catalog lacks it (names ignore case; temporary
+    views do not count), refilled by an overwriting insert so reruns do not
+    duplicate rows, and read back through the SQL interface.
+    """
+    from tablewright.sources.tables import create_table_if_absent, insert_into
+
+    totals = daily_market_totals(spark, tables_dir)
+    name = "daily_market_totals"
+    create_table_if_absent(spark, name, totals.schema, fresh_path(spark, name))
+    insert_into(totals, name, overwrite=True)
+    return spark.sql(f"SELECT * FROM {name}")

@@ -31,3 +31,24 @@ def scan_current(df: DataFrame, flag_col: str = "state") -> DataFrame:
     The predicate is a plain IN, so it reaches the Parquet scan.
     """
     return df.filter(F.col(flag_col).isin("Y", "D"))
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """A catalog table of that name exists; case is ignored and temporary views do not count."""
+    low = name.lower()
+    return any(t.name.lower() == low and not t.isTemporary for t in spark.catalog.listTables())
+
+
+def create_table_if_absent(spark: SparkSession, name: str, schema, location: str) -> bool:
+    """Create a typed Parquet table at ``location`` unless the catalog has it; True if created."""
+    if table_exists(spark, name):
+        return False
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({columns}) USING parquet LOCATION '{location}'")
+    return True
+
+
+def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Insert into a catalog table by column position, after aligning to its column order."""
+    target_cols = df.sparkSession.table(name).columns
+    df.select(*target_cols).write.insertInto(name, overwrite=overwrite)
