@@ -344,12 +344,23 @@ def _scope(rule: Rule) -> Column:
     return F.coalesce(F.expr(rule.filter), F.lit(False)) if rule.filter else F.lit(True)
 
 
-def _attach_unique_flags(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict]:
+# Repeating keys of a uniqueness rule are broadcast to every task only when
+# a count shows at most this many; beyond it the check joins by shuffle.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
+def _attach_unique_flags(
+    df: DataFrame, rules: Sequence[Rule], broadcast_rows: int = BROADCAST_KEY_ROWS
+) -> tuple[DataFrame, dict]:
     """Add one boolean column per ``is_unique`` rule: the row's key repeats.
 
     Keys holding a NULL part are skipped; only rows inside the filter count.
-    The key counts are a partial aggregate, and only repeating keys are
-    joined back, so Spark may broadcast them once AQE sees they are small.
+    The key counts are a partial aggregate, so a key repeated a billion
+    times still costs one row per task before the shuffle. Only repeating
+    keys are joined back: when they are provably few (counted first, at most
+    ``broadcast_rows``) they are broadcast and the table is not shuffled at
+    all; otherwise both sides are shuffled on the key, and adaptive
+    execution splits any skewed partition.
     """
     flags = {}
     for i, r in enumerate(rules):
@@ -368,6 +379,12 @@ def _attach_unique_flags(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFram
             .filter(F.col("__n") > 1)
             .select(*[F.col(f"`{k}`").alias(f"__k{j}") for j, k in enumerate(keys)], F.lit(True).alias(flag))
         )
+        if not df.isStreaming:
+            repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+            if repeated.count() <= broadcast_rows:
+                repeated = F.broadcast(repeated)
+            else:
+                repeated.unpersist()
         cond = None
         for j, k in enumerate(keys):
             e = df[k] == repeated[f"__k{j}"]
