@@ -400,8 +400,13 @@ def annotate(
     rules: Sequence[Rule],
     as_of: Column | str | _dt.datetime | None = None,
     validate: bool = True,
+    broadcast_rows: int = BROADCAST_KEY_ROWS,
 ) -> DataFrame:
-    """Keep every row and add ``_errors`` and ``_warnings`` (NULL when clean)."""
+    """Keep every row and add ``_errors`` and ``_warnings`` (NULL when clean).
+
+    ``broadcast_rows`` bounds how many repeating keys of a uniqueness rule
+    may be broadcast; more are joined by shuffle.
+    """
     if validate:
         validate_rules(rules, df.schema)
     now = utc_instant(as_of) if isinstance(as_of, (str, _dt.datetime)) else (
@@ -409,7 +414,7 @@ def annotate(
     )
     original = df.columns
     ordered = sorted(enumerate(rules), key=lambda t: (t[1].rule_name, t[0]))
-    work, flags = _attach_unique_flags(df, [r for r in rules])
+    work, flags = _attach_unique_flags(df, list(rules), broadcast_rows)
     by_level: dict[str, list[Column]] = {lvl: [] for lvl in LEVELS}
     for i, r in ordered:
         if r.function == "is_unique":

@@ -75,12 +75,15 @@ def test_filter_scopes_a_rule_and_null_filter_skips(people):
     assert all(out[k] is None for k in (1, 3, 4))
 
 
-def test_unique_flags_every_member_and_skips_null_keys(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_unique_flags_every_member_and_skips_null_keys(spark, broadcast_rows):
     df = spark.createDataFrame(
         [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "k int, v string"
     ).withColumn("id", F.monotonically_increasing_id())
     rule = q.Rule("is_unique", {"columns": ["k", "v"]}, name="kv_unique")
-    rows = q.annotate(df, [rule], as_of=NOW).collect()
+    out = q.annotate(df, [rule], as_of=NOW, broadcast_rows=broadcast_rows)
+    assert ("BroadcastHashJoin" in plan_text(out)) == (broadcast_rows > 0)
+    rows = out.collect()
     flagged = sorted(((r["k"] if r["k"] is not None else -1), r["_errors"] is not None) for r in rows)
     assert flagged == [(-1, False), (-1, False), (1, True), (1, True), (2, False)]
 
