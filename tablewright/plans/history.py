@@ -65,6 +65,11 @@ def load_dimension_with_history(spark: SparkSession, tables_dir: str) -> DataFra
     (replacing that run's partition, so a rerun changes nothing) and appends
     its counts per market to a load log.
     """
+    from tablewright.sources.loads import LoadConfig, load_with_history
+
+    config = LoadConfig(
+        mode="scd2", keys=DIM_KEYS, untracked=DIM_UNTRACKED, scope=DIM_SCOPE, latest_by="extracted_at"
+    )
     snaps = table(spark, tables_dir, "dim_snapshots")
     dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     history_path = fresh_path(spark, "dim_history")
@@ -74,37 +79,14 @@ def load_dimension_with_history(spark: SparkSession, tables_dir: str) -> DataFra
     for i, day in enumerate(dates):
         run_id = day.strftime("%Y%m%d")
         incoming = snaps.filter(F.col("snapshot_date") == F.lit(day))
-        write_run_snapshot(incoming, snapshot_path, run_id, snaps.columns, ("run_id", "market"))
-        current = h.latest_snapshot_rows(incoming, DIM_KEYS, DIM_SCOPE, "snapshot_date", "extracted_at")
-        stored = spark.read.parquet(f"{history_path}/v{i}")
-        new_history, labels = h.apply_snapshot(
-            stored, current, DIM_KEYS, DIM_TRACKED, DIM_UNTRACKED, DIM_SCOPE, day, persist=True
+        counts = load_with_history(
+            spark, incoming, config, run_id,
+            f"{history_path}/v{i}", f"{history_path}/v{i + 1}", snapshot_path, day,
         )
-        try:
-            new_history.write.parquet(f"{history_path}/v{i + 1}")
-            counts = labels.groupBy("market").agg(
-                F.count_if(F.col("action") == h.INSERT).alias("inserted"),
-                F.count_if(F.col("action") == h.UPSERT).alias("updated"),
-                F.count_if(F.col("action") == h.DELETE).alias("deleted"),
-                F.count_if(F.col("action") == h.NO_ACTION).alias("unchanged"),
-            )
-            rows_in = incoming.groupBy("market").agg(F.count(F.lit(1)).alias("incoming_rows"))
-            (
-                rows_in.join(counts, "market", "left")
-                .select(
-                    F.lit(day).alias("snapshot_date"),
-                    "market",
-                    "incoming_rows",
-                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted", "updated", "deleted", "unchanged")],
-                    F.lit(run_id).alias("run_id"),
-                )
-                .write.mode("append")
-                .parquet(log_path)
-            )
-        finally:
-            labels.unpersist()
+        counts.withColumn("snapshot_date", F.lit(day)).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).select(
-        "snapshot_date", "market", "incoming_rows", "inserted", "updated", "deleted", "unchanged"
+        "snapshot_date", F.col("scope").alias("market"), "incoming_rows", "inserted", "updated",
+        "deleted", "unchanged",
     )
 
 

@@ -121,3 +121,21 @@ def test_removed_rows_match_snapshot_differences(spark, sf001):
     for r in history.snapshot_diff(spark, sf001).collect():
         if r["removed"] >= 0:
             assert removed[(r["market"], r["snapshot_date"])] == r["removed"]
+
+
+def test_configured_loads(spark, tmp_path):
+    from tablewright.sources.loads import LoadConfig, load_with_history
+
+    with pytest.raises(ValueError):
+        LoadConfig(mode="merge")
+    target = str(tmp_path / "t")
+    first = spark.createDataFrame([("DE", 1), ("FR", 2)], "market string, k int")
+    first.write.partitionBy("market").parquet(target)
+    update = spark.createDataFrame([("DE", 3)], "market string, k int")
+    counts = load_with_history(
+        spark, update, LoadConfig(mode="overwrite_partition", partition_by=["market"]), "r1", target, "", None
+    ).first()
+    assert counts["inserted"] == 1
+    assert sorted((r["market"], r["k"]) for r in spark.read.parquet(target).collect()) == [("DE", 3), ("FR", 2)]
+    load_with_history(spark, update, LoadConfig(mode="append", partition_by=["market"]), "r2", target, "", None)
+    assert spark.read.parquet(target).count() == 3
