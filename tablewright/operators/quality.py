@@ -121,12 +121,16 @@ def _decode(value):
         return value, True
 
 
-def rules_from_dicts(checks: Sequence[dict], rule_set: str = "default") -> list[Rule]:
+def rules_from_dicts(
+    checks: Sequence[dict], rule_set: str = "default", json_arguments: bool = False
+) -> list[Rule]:
     """Rules from metadata dicts (as held in YAML, JSON or a rule table).
 
     Each dict has ``criticality``, ``check: {function, arguments,
     for_each_column}`` and optional ``name``, ``filter``, ``user_metadata``.
-    Argument values given as text are decoded as JSON where possible.
+    With ``json_arguments`` (rule tables store arguments as JSON text),
+    argument text is decoded as JSON, and text that is not JSON is taken
+    literally and reported by validation.
     """
     out: list[Rule] = []
     for d in checks:
@@ -134,7 +138,7 @@ def rules_from_dicts(checks: Sequence[dict], rule_set: str = "default") -> list[
         raw_args = check.get("arguments") or {}
         args, literal = {}, []
         for k, v in raw_args.items():
-            if isinstance(v, str):
+            if json_arguments and isinstance(v, str):
                 dv, lit_ = _decode(v)
                 args[k] = dv
                 if lit_:
@@ -183,7 +187,30 @@ def load_rules(rule_table: DataFrame, rule_set: str) -> list[Rule]:
                 user_metadata=dict(r["user_metadata"] or {}),
             )
         )
-    return rules_from_dicts(dicts, rule_set)
+    return rules_from_dicts(dicts, rule_set, json_arguments=True)
+
+
+def rules_from_yaml(text: str, rule_set: str = "default") -> list[Rule]:
+    """Rules from YAML text holding a list of rule mappings (as ``rules_from_dicts``)."""
+    import yaml
+
+    checks = yaml.safe_load(text) or []
+    if not isinstance(checks, list):
+        raise RuleError("YAML rules must be a list of mappings")
+    return rules_from_dicts(checks, rule_set)
+
+
+def save_rules(spark, rules: Sequence[Rule], rule_table: DataFrame | None, rule_set: str, out_path: str) -> None:
+    """Write a rule table in which ``rule_set`` holds exactly ``rules``.
+
+    Other rule sets are kept as they are; the result goes to a new location,
+    so the table being read is never overwritten.
+    """
+    new = rules_to_table(spark, rules, rule_set)
+    if rule_table is not None:
+        kept = rule_table.filter(~F.coalesce(F.col("run_config_name") == rule_set, F.lit(False)))
+        new = kept.select(*new.columns).unionByName(new)
+    new.write.mode("errorifexists").parquet(out_path)
 
 
 def rules_to_table(spark, rules: Sequence[Rule], rule_set: str) -> DataFrame:

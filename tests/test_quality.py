@@ -95,7 +95,8 @@ def test_issue_structure_and_levels(people):
              "user_metadata": {"owner": "crm"}},
             {"name": "expr", "criticality": "error",
              "check": {"function": "sql_expression", "arguments": {"expression": '"age < 150"', "msg": '"too old"'}}},
-        ]
+        ],
+        json_arguments=True,
     )
     out = q.annotate(people, rules, as_of=NOW).filter("id = 3").first()
     assert [i["name"] for i in out["_warnings"]] == ["gender_is_not_null"]
@@ -114,7 +115,8 @@ def test_validation_reports_every_problem_before_running(people):
             {"name": "c", "check": {"function": "is_not_null", "arguments": {"column": '"agee"'}}},
             {"name": "d", "check": {"function": "is_in_list", "arguments": {"column": '"gender"', "allowed": "F,M"}}},
             {"name": "e", "check": {"function": "is_not_null", "arguments": {"column": '"AGE"'}}},
-        ]
+        ],
+        json_arguments=True,
     )
     problems = q.rule_problems(rules, people.schema)
     assert problems == [
@@ -155,3 +157,27 @@ def test_rules_round_trip_through_a_rule_table(spark):
     back = q.load_rules(q.rules_to_table(spark, rules, "people"), "people")
     assert back[0].arguments == rules[0].arguments and back[0].criticality == "warn"
     assert back[0].user_metadata == {"k": "v"}
+
+
+def test_yaml_rules_and_saving_one_rule_set(spark, tmp_path):
+    text = """
+- criticality: warn
+  check:
+    function: is_not_null
+    for_each_column: [name, gender]
+- name: age_ok
+  criticality: error
+  filter: gender = 'F'
+  check:
+    function: is_in_range
+    arguments: {column: age, min_limit: 0, max_limit: 120}
+"""
+    rules = q.rules_from_yaml(text, "people")
+    assert [r.rule_name for r in rules] == ["name_is_not_null", "gender_is_not_null", "age_ok"]
+    assert rules[2].arguments["max_limit"] == 120 and rules[2].filter == "gender = 'F'"
+    assert q.rule_problems(rules, spark.createDataFrame([], "name string, gender string, age int").schema) == []
+    other = q.rules_to_table(spark, [q.Rule("is_not_null", {"column": "x"}, name="x_set")], "other")
+    path = str(tmp_path / "rules")
+    q.save_rules(spark, rules, other, "people", path)
+    stored = spark.read.parquet(path)
+    assert len(q.load_rules(stored, "people")) == 3 and len(q.load_rules(stored, "other")) == 1
