@@ -15,17 +15,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, TimestampType
 
 BUCKET = "__bucket"
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by a (is NULL, value or typed default) pair of plain columns.
+
+    Windows, aggregates and joins then all partition on the same plain
+    columns, so the join back to the window's output reuses its shuffle, and
+    NULL keys still form their own group.
+    """
+    names: list[str] = []
+    cols = {}
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, StringType):
+            default = F.lit("")
+        elif isinstance(dtype, (DateType, TimestampType)):
+            default = F.lit("1970-01-01").cast(dtype)
+        elif isinstance(dtype, BooleanType):
+            default = F.lit(False)
+        elif isinstance(dtype, NumericType):
+            default = F.lit(0).cast(dtype)
+        else:
+            cols[f"__kn{i}"] = F.col(k).isNull()
+            cols[f"__kv{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+            names += [f"__kn{i}", f"__kv{i}"]
+            continue
+        cols[f"__kn{i}"] = F.col(k).isNull()
+        cols[f"__kv{i}"] = F.coalesce(F.col(k), default)
+        names += [f"__kn{i}", f"__kv{i}"]
+    return df.withColumns(cols), names
 
 
 def _bucketed(df: DataFrame, bucket: Column | None) -> DataFrame:
@@ -47,45 +69,41 @@ def running_sum(
     NULL. ``count_out`` also keeps the running count of non-NULL values.
     ``bucket`` splits a key into ordered chunks (see module docstring).
     """
-    d = _bucketed(df, bucket)
-    keys = list(partition_by)
+    if bucket is None:
+        w = (
+            Window.partitionBy(*partition_by)
+            .orderBy(*order_by)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        n, total = F.count(value).over(w), F.sum(value).over(w)
+        cols = {out: F.when(n > 0, total)}
+        if count_out:
+            cols[count_out] = n
+        return df.withColumns(cols)
+    base, keys = _null_safe_keys(_bucketed(df, bucket), partition_by)
     w_local = (
         Window.partitionBy(*keys, BUCKET)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    d = d.withColumn("__ls", F.sum(value).over(w_local)).withColumn(
+    d = base.withColumn("__ls", F.sum(value).over(w_local)).withColumn(
         "__lc", F.count(value).over(w_local)
     )
-    if bucket is None:
-        n, total = F.col("__lc"), F.col("__ls")
-        joined = d
-        helpers = ["__ls", "__lc", BUCKET]
-    else:
-        totals = (
-            _bucketed(df, bucket)
-            .groupBy(*keys, BUCKET)
-            .agg(F.sum(value).alias("__bs"), F.count(value).alias("__bc"))
-        )
-        w_prev = (
-            Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offsets = totals.select(
-            *keys,
-            BUCKET,
-            F.sum("__bs").over(w_prev).alias("__os"),
-            F.sum("__bc").over(w_prev).alias("__oc"),
-        )
-        joined = d.join(offsets, _key_match(d, offsets, keys + [BUCKET]), "left").select(
-            *[d[c] for c in d.columns], offsets["__os"], offsets["__oc"]
-        )
-        n = F.col("__lc") + F.coalesce(F.col("__oc"), F.lit(0))
-        total = F.coalesce(F.col("__ls"), F.lit(0)) + F.coalesce(F.col("__os"), F.lit(0))
-        helpers = ["__ls", "__lc", "__os", "__oc", BUCKET]
+    totals = base.groupBy(*keys, BUCKET).agg(F.sum(value).alias("__bs"), F.count(value).alias("__bc"))
+    w_prev = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        BUCKET,
+        F.sum("__bs").over(w_prev).alias("__os"),
+        F.sum("__bc").over(w_prev).alias("__oc"),
+    )
+    joined = d.join(offsets, [*keys, BUCKET], "left")
+    n = F.col("__lc") + F.coalesce(F.col("__oc"), F.lit(0))
+    total = F.coalesce(F.col("__ls"), F.lit(0)) + F.coalesce(F.col("__os"), F.lit(0))
     cols = {out: F.when(n > 0, total)}
     if count_out:
         cols[count_out] = n
-    return joined.withColumns(cols).drop(*helpers)
+    return joined.withColumns(cols).select(*df.columns, *cols.keys())
 
 
 def remaining_mean(
@@ -121,28 +139,28 @@ def forward_fill(
     bucket: Column | None = None,
 ) -> DataFrame:
     """The row's own value, else the last non-NULL value before it in its partition."""
-    d = _bucketed(df, bucket)
-    keys = list(partition_by)
+    if bucket is None:
+        w = (
+            Window.partitionBy(*partition_by)
+            .orderBy(*order_by)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    base, keys = _null_safe_keys(_bucketed(df, bucket), partition_by)
     w_local = (
         Window.partitionBy(*keys, BUCKET)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    d = d.withColumn("__ll", F.last(value, ignorenulls=True).over(w_local))
-    if bucket is None:
-        return d.withColumn(out, F.col("__ll")).drop("__ll", BUCKET)
+    d = base.withColumn("__ll", F.last(value, ignorenulls=True).over(w_local))
     order_struct = F.struct(*order_by) if len(order_by) > 1 else order_by[0]
-    lasts = (
-        _bucketed(df, bucket)
-        .groupBy(*keys, BUCKET)
-        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), order_struct)).alias("__bl"))
+    lasts = base.groupBy(*keys, BUCKET).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), order_struct)).alias("__bl")
     )
     w_prev = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = lasts.select(*keys, BUCKET, F.last("__bl", ignorenulls=True).over(w_prev).alias("__ol"))
-    joined = d.join(offsets, _key_match(d, offsets, keys + [BUCKET]), "left").select(
-        *[d[c] for c in d.columns], offsets["__ol"]
-    )
-    return joined.withColumn(out, F.coalesce("__ll", "__ol")).drop("__ll", "__ol", BUCKET)
+    joined = d.join(offsets, [*keys, BUCKET], "left")
+    return joined.withColumn(out, F.coalesce("__ll", "__ol")).select(*df.columns, out)
 
 
 def ranks(
@@ -229,8 +247,12 @@ def top_per_group(
 
 
 def day_bucket(ts: Column) -> Column:
-    """Whole UTC days since the epoch: a bucket that never decreases with time."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
+    """Whole UTC days since the epoch: a bucket that never decreases with time.
+
+    A NULL time gets the smallest bucket, as NULLs sort first ascending.
+    """
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
+    return F.coalesce(days, F.lit(-(2**62)))
 
 
 def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: int = 1) -> DataFrame:
