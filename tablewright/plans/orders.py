@@ -17,10 +17,9 @@ from tablewright.functions.columns import (
     period_yyyy0mm,
     period_yyyymm,
     sha256_text,
-    strict_date,
     utc_date,
 )
-from tablewright.operators import joins, versions, windows
+from tablewright.operators import joins, versions
 from tablewright.operators import quality as q
 from tablewright.operators.shaping import load_window, stamp_audit
 from tablewright.plans.common import (
@@ -348,10 +347,6 @@ def upsert_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def strict_order_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("order_day", strict_date("order_date"))
-
-
 def market_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the daily market totals in a typed catalog table and query it with SQL.
 
