@@ -105,9 +105,12 @@ def write_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of customer profiles from the change feed."""
+    from tablewright.operators.windows import day_bucket
+
     changes = table(spark, tables_dir, "profile_changes")
     return h.scd2_from_changes(
-        changes, ["customer_id"], ["customer_name", "city", "country"], "change_time", "change_id"
+        changes, ["customer_id"], ["customer_name", "city", "country"], "change_time", "change_id",
+        bucket=day_bucket(F.col("change_time")),
     )
 
 

@@ -119,3 +119,40 @@ def test_applying_a_snapshot_twice_changes_nothing(spark, sf001):
     cols = jobs.HISTORY_SCHEMA.fieldNames()
     assert rows(twice, cols) == rows(once, cols)
     assert {r["action"] for r in labels.collect()} == {"NO ACTION"}
+
+
+def test_change_feed_by_day_ranges_equals_plain_windows(spark):
+    # Made-up change feed: one customer with many changes over many days, repeats, ties and NULLs.
+    base = dt.datetime(2026, 1, 1)
+    names = ["a", "b", "b", None, "c", "c", "a", None, None, "d"]
+    rows = []
+    cid = 0
+    for i in range(400):
+        cid += 1
+        t = base + dt.timedelta(hours=5 * (i // 2))  # two changes share each time
+        rows.append((cid, 1, names[i % len(names)], "x" if i % 3 else None, "DE", t, t, "crm"))
+    for k in range(2, 12):
+        for j in range(k % 4):
+            cid += 1
+            t = base + dt.timedelta(days=j)
+            rows.append((cid, k, names[(k + j) % 3], None, "FR", t, t, "crm"))
+    rows.append(rows[0])
+    changes = spark.createDataFrame(
+        rows,
+        "change_id bigint, customer_id bigint, customer_name string, city string, country string, "
+        "change_time timestamp, received_at timestamp, source_system string",
+    )
+    tracked = ["customer_name", "city", "country"]
+    plain = h.scd2_from_changes(changes, ["customer_id"], tracked, "change_time", "change_id")
+    from tablewright.operators.windows import day_bucket
+
+    ranged = h.scd2_from_changes(
+        changes, ["customer_id"], tracked, "change_time", "change_id", bucket=day_bucket(F.col("change_time"))
+    )
+    cols = plain.columns
+    assert rows_(ranged, cols) == rows_(plain, cols)
+    assert plain.filter("customer_id = 1").count() > 50
+
+
+def rows_(df, cols):
+    return sorted((tuple(canon(r[c]) for c in cols) for r in df.collect()), key=str)
