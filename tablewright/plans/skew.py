@@ -30,7 +30,8 @@ def hot_keys_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salt_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salts per hot key so no task gets more than 200,000 of its rows (at most 256)."""
-    return skew.salt_plan(skew.hot_keys(_feed(spark, tables_dir), "customer_id"), 200_000, 256)
+    plan = skew.salt_plan(skew.hot_keys(_feed(spark, tables_dir), "customer_id"), 200_000, 256)
+    return plan.select("customer_id", "rows", "salts")
 
 
 def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
