@@ -291,6 +291,16 @@ def _limit(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _fits(value, dtype: T.DataType) -> bool:
+    """Whether a listed value can equal some value of a numeric column at all."""
+    if isinstance(dtype, T.NumericType) and not isinstance(value, (int, float)):
+        try:
+            float(str(value))
+        except ValueError:
+            return False
+    return True
+
+
 def _as_list(value) -> list:
     if isinstance(value, str):
         return [v for v in value.split(",")]
@@ -316,7 +326,7 @@ def _row_condition(rule: Rule, schema: T.StructType, as_of: Column) -> tuple[Col
             text = F.trim(text)
         return c.isNull() | (text == ""), f"Column '{colname}' value is null or empty"
     if fn == "is_in_list":
-        allowed = _as_list(a.get("allowed"))
+        allowed = [v for v in _as_list(a.get("allowed")) if _fits(v, dtype)]
         return ~c.isin(*[_limit(v, dtype) for v in allowed]), (
             f"Value of '{colname}' is not in the allowed list"
         )

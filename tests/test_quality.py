@@ -181,3 +181,9 @@ def test_yaml_rules_and_saving_one_rule_set(spark, tmp_path):
     q.save_rules(spark, rules, other, "people", path)
     stored = spark.read.parquet(path)
     assert len(q.load_rules(stored, "people")) == 3 and len(q.load_rules(stored, "other")) == 1
+
+
+def test_list_values_that_cannot_match_a_numeric_column_are_ignored(people):
+    rule = q.Rule("is_in_list", {"column": "age", "allowed": ["30", "abc", 200]}, name="ages")
+    out = issues(q.annotate(people, [rule], as_of=NOW))
+    assert out[1] is None and out[4] is None and out[2] == ["ages"]
