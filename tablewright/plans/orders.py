@@ -91,8 +91,10 @@ def curate_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     conformed = conform_order_lines(versions.latest_version(feed), keep_feed_names=True)
     q.validate_rules(rules, conformed.schema)
     annotated = q.annotate(conformed, rules, as_of=CHECK_TIME, validate=False)
-    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-    stamped = stamp_audit(annotated, "ORDERS", None, run_id)
+    # One load time fixed on the driver: rows recomputed after a lost executor get the same stamp.
+    loaded_at = _dt.datetime.now(_dt.timezone.utc)
+    run_id = loaded_at.strftime("%Y%m%d%H%M%S")
+    stamped = stamp_audit(annotated, "ORDERS", None, run_id, as_of=loaded_at)
     valid_path = fresh_path(spark, "curated_order_lines")
     quarantine_path = fresh_path(spark, "order_lines_quarantine")
     counts = q.write_split(stamped, valid_path, quarantine_path)
