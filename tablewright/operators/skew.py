@@ -90,14 +90,22 @@ def materialize_plan(plan: DataFrame, key: str) -> DataFrame:
 
 
 def salt_rows(
-    df: DataFrame, key: str, plan: DataFrame, id_cols: Sequence[str], salt_col: str = "salt"
+    df: DataFrame,
+    key: str,
+    plan: DataFrame,
+    id_cols: Sequence[str],
+    salt_col: str = "salt",
+    broadcast_plan: bool = True,
 ) -> DataFrame:
     """Add a salt in [0, n) for rows of hot keys (n from the plan), 0 for all others.
 
     The salt is a hash of ``id_cols`` modulo n: deterministic per row and,
-    over many rows, close to uniform across the n values.
+    over many rows, close to uniform across the n values. The plan is
+    broadcast unless ``broadcast_plan`` is false (for plans whose size is
+    not bounded by a top-n).
     """
-    p = F.broadcast(plan.select(F.col(key).alias("__hk"), F.col("salts").alias("__n")))
+    p = plan.select(F.col(key).alias("__hk"), F.col("salts").alias("__n"))
+    p = F.broadcast(p) if broadcast_plan else p
     j = df.join(p, df[key] == p["__hk"], "left")
     h = F.xxhash64(*[F.col(c) for c in id_cols])
     salt = F.when(F.col("__n").isNotNull(), F.pmod(h, F.col("__n"))).otherwise(F.lit(0))
