@@ -30,6 +30,7 @@ def issues(df, col="_errors"):
 
 @pytest.fixture()
 def people(spark):
+    # Made-up people for the test, with a bad e-mail, future birth dates and a repeated row.
     rows = [
         (1, "Ann", 30, "F", "ann@x.org", dt.date(1990, 1, 1)),
         (2, None, -5, "Q", "bad", dt.date(2030, 1, 1)),

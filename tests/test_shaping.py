@@ -98,6 +98,7 @@ def test_masks_and_validity(spark):
 
 
 def test_text_helpers(spark):
+    # Made-up values; the attributes are deliberately damaged JSON (a stray '#', doubled quotes).
     df = spark.createDataFrame(
         [("  ann smith  ", "1.005", '{"channel":"web"}#'), (None, None, '{""channel"":"app"}')],
         "name string, price string, attrs string",
