@@ -32,11 +32,6 @@ def utc_instant(value: str | _dt.datetime) -> Column:
     return F.lit(value)
 
 
-def date_lit(value: str | _dt.date) -> Column:
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value)
-    return F.lit(value)
-
 
 def strict_date(c: Column | str, pattern: str = ISO_DATE) -> Column:
     """Parse text as a date in exactly ``yyyy-MM-dd``; anything else is NULL."""
@@ -56,9 +51,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
-def utc_month_start(ts: Column | str) -> Column:
-    return F.trunc(utc_date(ts), "month")
-
 
 def parse_utc_text(c: Column | str, pattern: str = LOG_TIME_PATTERN) -> Column:
     """Parse wall-clock text written in UTC to an instant; NULL if it does not match."""
@@ -71,10 +63,6 @@ def format_utc(ts: Column | str, pattern: str) -> Column:
     return F.date_format(utc_wall_clock(ts), pattern)
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing U+0020 only."""
-    return F.trim(col_of(c))
-
 
 def norm_status(c: Column | str) -> Column:
     """Status text trimmed of spaces and upper-cased."""
@@ -98,8 +86,3 @@ def period_yyyymm(d: Column | str) -> Column:
 def period_yyyy0mm(d: Column | str) -> Column:
     d = col_of(d)
     return F.concat(F.date_format(d, "yyyy"), F.lpad(F.month(d).cast("string"), 3, "0"))
-
-
-def round_half_up_int(c: Column) -> Column:
-    """Round an exact decimal half away from zero to an integer."""
-    return F.round(c, 0)
