@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, language, simhash, toxicity
+from tablewright.llm import decontamination, extraction, language, near_duplicates, packing, simhash, toxicity, url_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(documents.where(~held_out()), order=F.xxhash64("doc_id"))
     judged = language.identify(documents.select("doc_id", "text"), model)
     return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates (four-word shingles) and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces in length buckets and token-budget batches."""
+    return packing.pack(table(spark, tables_dir, "documents"))
+
+
+#: (host, path, verdict) of the rules that crawled pages are judged by.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rule each page's URL falls under, and whether the page may be used."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge(table(spark, tables_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.extract_pages(table(spark, tables_dir, "pages"))

@@ -39,3 +39,37 @@ def range_of(key: Column, bounds: list) -> Column:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_neighbours(rows: DataFrame, key: str, *ties: str, previous: bool = False) -> DataFrame:
+    """Deal out rows by ranges of ``key`` so that each row is followed by the next one in its task.
+
+    Adds ``role``: 0 for a row itself; 1 for the copy of a range's first row that
+    follows the range before it; with ``previous``, -1 for the copy of a range's
+    last row that precedes the range after it. The order is a circle: the first
+    row follows the last. Rows arrive by role, then key, then ``ties``.
+    """
+    bounds = range_bounds(rows, key, shuffle_partitions(rows))
+    kind = rows.schema[key].dataType
+    rows = rows.withColumn("range", range_of(F.col(key), bounds))
+    own = F.struct(F.col(key))
+    ends = {r["range"]: r for r in rows.groupBy("range").agg(F.min(own)[key].alias("first"), F.max(own)[key].alias("last")).collect()}
+    filled = sorted(ends) or [0]
+    size = filled[-1] + 1
+
+    def copies(end: str, to: dict[int, int], role: int) -> Column:
+        keys = F.array(*[F.lit(ends[k][end] if k in ends else None).cast(kind) for k in range(size)])
+        places = F.array(*[F.lit(to.get(k, 0)) for k in range(size)])
+        copy = F.array(F.struct(F.get(places, F.col("range")).alias("to"), F.lit(role).alias("role")))
+        return F.when(F.col(key).eqNullSafe(F.get(keys, F.col("range"))), copy).otherwise(F.slice(copy, 1, 0))
+
+    goes = [F.array(F.struct(F.col("range").alias("to"), F.lit(0).alias("role"))), copies("first", dict(zip(filled, [filled[-1], *filled])), 1)]
+    if previous:
+        goes.append(copies("last", dict(zip(filled, [*filled[1:], filled[0]])), -1))
+    return (
+        rows.withColumn("goes", F.explode(F.concat(*goes)))
+        .withColumn("role", F.col("goes.role"))
+        .repartitionById(size, F.col("goes.to"))
+        .drop("goes", "range")
+        .sortWithinPartitions("role", key, *ties)
+    )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.groups import meetings, pairs, whole_groups
-from tablewright.llm.ranges import range_bounds, range_of, shuffle_partitions
+from tablewright.llm.ranges import with_neighbours
 from tablewright.llm.words import mix, shingles, text_slices, words
 from tablewright.session import fresh_path
 
@@ -77,33 +77,9 @@ def edited_text(text: str, following: str) -> str:
 def compare_neighbours(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Fingerprint each text, its edited form and the next text, in ascending order of id.
 
-    Texts are dealt out once, by ranges of id. The first row of each range also
-    goes to the end of the range before it, and the very first to the last.
-    """
+    The first text follows the last. Texts are dealt out once, by ranges of id."""
     rows = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    ranges = shuffle_partitions(documents)
-    bounds = range_bounds(rows, "doc_id", ranges)
-    rows = rows.withColumn("range", range_of(F.col("doc_id"), bounds))
-    first = {r["range"]: r["first"] for r in rows.groupBy("range").agg(F.min(F.struct("doc_id"))["doc_id"].alias("first")).collect()}
     own_type = documents.schema[id_column].dataType
-    if not first:
-        first = {0: None}
-    filled = sorted(first)
-    before = dict(zip(filled, [filled[-1], *filled[:-1]]))
-    size = max(filled) + 1
-    firsts = F.array(*[F.lit(first.get(k)).cast(own_type) for k in range(size)])
-    befores = F.array(*[F.lit(before.get(k, 0)) for k in range(size)])
-    goes = F.when(
-        F.col("doc_id").eqNullSafe(F.get(firsts, F.col("range"))),
-        F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("after")), F.struct(F.get(befores, F.col("range")).alias("to"), F.lit(True).alias("after"))),
-    ).otherwise(F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("after"))))
-    dealt = (
-        rows.select("doc_id", "text", F.explode(goes).alias("goes"))
-        .select("doc_id", "text", "goes.to", "goes.after")
-        .repartitionById(size, F.col("to"))
-        .sortWithinPartitions("after", "doc_id", "text")
-        .select("doc_id", "text", "after")
-    )
     schema = T.StructType(
         [
             T.StructField("doc_id", own_type),
@@ -115,7 +91,7 @@ def compare_neighbours(documents: DataFrame, id_column: str = "doc_id", text_col
             T.StructField("near_next", T.DoubleType()),
         ]
     )
-    return dealt.mapInArrow(_compare, schema)
+    return with_neighbours(rows, "doc_id", "text").mapInArrow(_compare, schema)
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +121,7 @@ def _compared(part: pa.RecordBatch, texts: list[str], prints: np.ndarray, next_t
         ],
         names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
     )
-    return result.filter(pc.invert(part.column("after")))
+    return result.filter(pc.equal(part.column("role"), 0))
 
 
 def near_links(prints: DataFrame, id_column: str = "doc_id", column: str = "fingerprint", radius: int = RADIUS) -> DataFrame:
