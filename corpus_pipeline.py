@@ -10,24 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, language
+from tablewright.llm import decontamination, language, near_duplicates, packing, personal_data
 from tablewright.llm.jobs import table
 from tablewright.session import fresh_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
+    """Drop documents whose language can't be told."""
     return language.identify(docs, language.train(docs, order=F.xxhash64("doc_id")), keep=True)
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     return decontamination.drop_contaminated(docs, table(spark, tables_dir, "benchmark"))
 
 
+def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data by its kind in brackets; every document stays."""
+    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def training_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut and group the documents into batches with little padding."""
+    return packing.pack(docs)
+
+
 STAGES = [
     ("known_language", known_language),
+    ("without_near_duplicates", without_near_duplicates),
     ("without_benchmarks", without_benchmarks),
+    ("without_personal_data", without_personal_data),
+    ("training_batches", training_batches),
 ]
 
 

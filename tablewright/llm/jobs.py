@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, extraction, language, near_duplicates, packing, simhash, toxicity, url_rules
+from tablewright.llm import decontamination, extraction, language, near_duplicates, packing, personal_data, simhash, toxicity, url_rules, warc
+from tablewright.session import fresh_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,24 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return extraction.extract_pages(table(spark, tables_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: exact forms by kind, and all spans found."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    counts = {f"n_{name}": F.size(F.filter("exact", lambda x, k=k: x["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
+    return found.withColumns(counts).select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.written(F.col("exact")), 256).alias("base_sha256"),
+        personal_data.written(F.array_sort(F.concat("exact", "added"))).alias("spans"),
+        F.size("added").alias("n_added"),
+    )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives with a gzip member per record, then read them back."""
+    whole, split = fresh_path(spark, "archives"), fresh_path(spark, "archives-by-record")
+    warc.write_archives(table(spark, tables_dir, "pages"), whole)
+    warc.split_members(spark, whole, split)
+    return warc.read_records(spark, split)

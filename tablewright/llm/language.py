@@ -28,7 +28,9 @@ from tablewright.llm.words import text_slices, utf8
 GRAMS = 4096
 #: Training texts taken per language, at most about so many (the ones with the smallest hashes).
 TEXTS_PER_LANGUAGE = 1000
+#: Below this share of belief a text is flagged as ambiguous; below the next one its language is unknown.
 AMBIGUOUS = 0.6
+CERTAIN = 0.5
 UNKNOWN = "und"
 
 
@@ -131,7 +133,8 @@ def decode(model: Model, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def identify(documents: DataFrame, model: Model | None, text_column: str = "text", keep: bool = False) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to the documents.
 
-    With ``keep``, return the documents unchanged instead, without those whose language is unknown.
+    With ``keep``, return the documents unchanged instead, without those whose language can't be
+    told: no letter, or no language likelier than all others together.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())]
@@ -142,13 +145,13 @@ def identify(documents: DataFrame, model: Model | None, text_column: str = "text
             for part in text_slices(batch, text_column, rows=512):
                 texts = part.column(text_column)
                 known = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False) & (shared.value is not None)
-                if keep:
-                    yield part.filter(pa.array(known))
-                    continue
                 language, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
                 if known.any():
                     best, belief = decode(shared.value, gram_shares(texts))
                     language[known], score[known] = np.array(shared.value.languages, dtype=object)[best[known]], belief[known]
+                if keep:
+                    yield part.filter(pa.array(score >= CERTAIN))
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(language, type=pa.string()), pa.array(score, type=pa.float64()), pa.array(score < AMBIGUOUS)],
                     names=[*part.schema.names, *[f.name for f in added]],

@@ -238,3 +238,9 @@ def near_duplicate_groups(
         F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group, the one with the smallest id; all columns unchanged."""
+    gone = near_duplicate_groups(documents, id_column, text_column).where(~F.col("kept")).select(id_column).distinct()
+    return documents.join(gone, id_column, "left_anti").select(documents.columns)
