@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components, stored
 from tablewright.llm.groups import whole_groups
+from tablewright.llm.screen import may_be_in
 from tablewright.llm.words import mix, shingles, text_slices, words
 
 SHINGLE_WORDS = 5
@@ -208,12 +209,12 @@ def near_duplicate_groups(
     classes = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
 
-    buckets = classes.select("id", F.posexplode("bands").alias("band", "value"))
-    stars = buckets.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    candidates = buckets.join(stars, ["band", "value"]).where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    buckets = classes.select("id", F.explode("bands").alias("value"))
+    stars = buckets.groupBy("value").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
+    candidates = buckets.join(stars.drop("last"), "value").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     families = stored(connected_components(candidates).toDF("id", "family"), "families")
 
-    sets = stored(texts.join(families, "id").mapInArrow(lambda b: _sets(b, shingle_words), "id long, family long, terms binary"), "sets")
+    sets = stored(may_be_in(texts, families.select("id"), "id").join(families, "id").mapInArrow(lambda b: _sets(b, shingle_words), "id long, family long, terms binary"), "sets")
     chunks = sets.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     leads = F.col("id") == F.col("family")
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
@@ -243,4 +244,6 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group, the one with the smallest id; all columns unchanged."""
     gone = near_duplicate_groups(documents, id_column, text_column).where(~F.col("kept")).select(id_column).distinct()
-    return documents.join(gone, id_column, "left_anti").select(documents.columns)
+    gone = stored(gone, "gone")
+    doubtful = may_be_in(documents, gone, id_column).join(gone, id_column, "left_anti").select(documents.columns)
+    return may_be_in(documents, gone, id_column, inside=False).union(doubtful)
