@@ -138,10 +138,10 @@ def _core(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.R
     hub, hub_family = None, None
     for batch in batches:
         flags = []
-        for family, leads, terms in zip(*(batch.column(k).to_pylist() for k in ("family", "leads", "terms"))):
-            own = np.frombuffer(terms, dtype=np.uint64)
+        for family, leads, terms in zip(*(batch.column(k) for k in ("family", "leads", "terms"))):
+            own, leads = np.frombuffer(terms.as_buffer(), dtype=np.uint64), leads.as_py()
             if leads:
-                hub, hub_family = own, family
+                hub, hub_family = own.copy(), family
             assert family == hub_family
             common = len(own) if leads else len(np.intersect1d(hub, own, assume_unique=True))
             flags.append(1000 * common >= round(1000 * similarity) * (len(own) + len(hub) - common))
@@ -159,7 +159,7 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.
         for low, high in zip(cuts, cuts[1:]):
             if high - low < 2:
                 continue
-            near = _near([np.frombuffer(x, dtype=np.uint64) for x in terms.slice(low, high - low).to_pylist()], similarity)
+            near = _near([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in terms.slice(low, high - low)], similarity)
             own, label = ids[low:high], ids[low:high].copy()
             while True:
                 lower = np.where(near, label[None], label.max()).min(axis=1)

@@ -26,7 +26,7 @@ BUCKETS = 12
 #: Bucket lengths are multiples of this.
 STEP = 8
 #: Padded tokens numbered in one task; the last batch of each such share may be partly filled.
-SHARE_TOKENS = 8_000_000
+SHARE_TOKENS = 4_000_000
 TOKEN = r"\s*\S+(?:\s+\z)?"
 
 
