@@ -54,8 +54,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def parse_utc_text(c: Column | str, pattern: str = LOG_TIME_PATTERN) -> Column:
     """Parse wall-clock text written in UTC to an instant; NULL if it does not match."""
-    parsed = F.try_to_timestamp(col_of(c), F.lit(pattern))
-    return F.from_utc_timestamp(parsed, F.current_timezone())
+    return F.try_to_timestamp(F.concat(col_of(c), F.lit(" +0000")), F.lit(f"{pattern} xx"))
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:

@@ -67,8 +67,13 @@ def fixed_point(c: Column | str, decimals: int = 2) -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    """Text that is exactly one JSON object (the parser alone accepts trailing text)."""
-    return text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_parse_json(text).isNotNull()
+    """Text that is exactly one JSON object; field names may repeat.
+
+    The parser alone ignores what follows an object. As the only item of a
+    list, an object with text after it breaks the list.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return text.rlike(r"^\s*\{") & F.coalesce((F.size(items) == 1) & items[0].isNotNull(), F.lit(False))
 
 
 def parse_json_repaired(c: Column | str, schema: T.StructType) -> Column:

@@ -17,6 +17,7 @@ import datetime as _dt
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
@@ -285,9 +286,16 @@ def validate_rules(rules: Sequence[Rule], schema: T.StructType) -> None:
 
 
 def _limit(value, dtype: T.DataType) -> Column:
-    """A limit literal cast to suit the checked column's type."""
+    """A limit literal cast to suit the checked column's type.
+
+    A fractional limit on a column of whole numbers keeps its fraction.
+    """
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.lit(str(value)).cast(dtype)
+    if isinstance(dtype, T.IntegralType) and value is not None:
+        number = Decimal(str(value))
+        if number != number.to_integral_value():
+            return F.lit(number)
     return F.lit(value).cast(dtype)
 
 
@@ -381,23 +389,14 @@ def _scope(rule: Rule) -> Column:
     return F.coalesce(F.expr(rule.filter), F.lit(False)) if rule.filter else F.lit(True)
 
 
-# Repeating keys of a uniqueness rule are broadcast to every task only when
-# a count shows at most this many; beyond it the check joins by shuffle.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def _attach_unique_flags(
-    df: DataFrame, rules: Sequence[Rule], broadcast_rows: int = BROADCAST_KEY_ROWS
-) -> tuple[DataFrame, dict]:
+def _attach_unique_flags(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict]:
     """Add one boolean column per ``is_unique`` rule: the row's key repeats.
 
     Keys holding a NULL part are skipped; only rows inside the filter count.
     The key counts are a partial aggregate, so a key repeated a billion
     times still costs one row per task before the shuffle. Only repeating
-    keys are joined back: when they are provably few (counted first, at most
-    ``broadcast_rows``) they are broadcast and the table is not shuffled at
-    all; otherwise both sides are shuffled on the key, and adaptive
-    execution splits any skewed partition.
+    keys are joined back. Nothing is counted or cached beforehand: the check is
+    part of the query, and Spark broadcasts the keys if their size allows it.
     """
     flags = {}
     for i, r in enumerate(rules):
@@ -416,12 +415,6 @@ def _attach_unique_flags(
             .filter(F.col("__n") > 1)
             .select(*[F.col(f"`{k}`").alias(f"__k{j}") for j, k in enumerate(keys)], F.lit(True).alias(flag))
         )
-        if not df.isStreaming:
-            repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
-            if repeated.count() <= broadcast_rows:
-                repeated = F.broadcast(repeated)
-            else:
-                repeated.unpersist()
         cond = None
         for j, k in enumerate(keys):
             e = df[k] == repeated[f"__k{j}"]
@@ -437,13 +430,8 @@ def annotate(
     rules: Sequence[Rule],
     as_of: Column | str | _dt.datetime | None = None,
     validate: bool = True,
-    broadcast_rows: int = BROADCAST_KEY_ROWS,
 ) -> DataFrame:
-    """Keep every row and add ``_errors`` and ``_warnings`` (NULL when clean).
-
-    ``broadcast_rows`` bounds how many repeating keys of a uniqueness rule
-    may be broadcast; more are joined by shuffle.
-    """
+    """Keep every row and add ``_errors`` and ``_warnings`` (NULL when clean)."""
     if validate:
         validate_rules(rules, df.schema)
     now = utc_instant(as_of) if isinstance(as_of, (str, _dt.datetime)) else (
@@ -451,7 +439,7 @@ def annotate(
     )
     original = df.columns
     ordered = sorted(enumerate(rules), key=lambda t: (t[1].rule_name, t[0]))
-    work, flags = _attach_unique_flags(df, list(rules), broadcast_rows)
+    work, flags = _attach_unique_flags(df, list(rules))
     by_level: dict[str, list[Column]] = {lvl: [] for lvl in LEVELS}
     for i, r in ordered:
         if r.function == "is_unique":

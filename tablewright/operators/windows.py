@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, TimestampType
 
+from tablewright.session import fresh_path
+
 BUCKET = "__bucket"
 
 
@@ -258,12 +260,15 @@ def day_bucket(ts: Column) -> Column:
 def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: int = 1) -> DataFrame:
     """Consecutive numbers in a global order, without a single-task window.
 
-    A global sort range-partitions the rows; each sorted partition is
-    numbered locally, and the (tiny) per-partition counts give the offsets.
+    A global sort cuts the rows into ranges. The sorted rows are written with
+    their range once, so that numbering within ranges and the (tiny) range
+    counts that give the offsets agree on where each row is.
     """
     names = [f"__ix{i}" for i in range(len(order_by))]
     ranged = df.select("*", *[c.alias(n) for c, n in zip(order_by, names)]).orderBy(*names)
-    tagged = ranged.withColumn("__part", F.spark_partition_id())
+    path = fresh_path(df.sparkSession, "ordered")
+    ranged.withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     local = tagged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*names))
     )

@@ -76,14 +76,12 @@ def test_filter_scopes_a_rule_and_null_filter_skips(people):
     assert all(out[k] is None for k in (1, 3, 4))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_unique_flags_every_member_and_skips_null_keys(spark, broadcast_rows):
+def test_unique_flags_every_member_and_skips_null_keys(spark):
     df = spark.createDataFrame(
         [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "k int, v string"
     ).withColumn("id", F.monotonically_increasing_id())
     rule = q.Rule("is_unique", {"columns": ["k", "v"]}, name="kv_unique")
-    out = q.annotate(df, [rule], as_of=NOW, broadcast_rows=broadcast_rows)
-    assert ("BroadcastHashJoin" in plan_text(out)) == (broadcast_rows > 0)
+    out = q.annotate(df, [rule], as_of=NOW)
     rows = out.collect()
     flagged = sorted(((r["k"] if r["k"] is not None else -1), r["_errors"] is not None) for r in rows)
     assert flagged == [(-1, False), (-1, False), (1, True), (1, True), (2, False)]
@@ -188,3 +186,23 @@ def test_list_values_that_cannot_match_a_numeric_column_are_ignored(people):
     rule = q.Rule("is_in_list", {"column": "age", "allowed": ["30", "abc", 200]}, name="ages")
     out = issues(q.annotate(people, [rule], as_of=NOW))
     assert out[1] is None and out[4] is None and out[2] == ["ages"]
+
+
+def test_unique_sees_a_file_that_lands_in_the_same_session(spark, tmp_path):
+    rule = q.Rule(function="is_unique", arguments={"columns": ["k"]})
+    path = str(tmp_path / "t")
+    flagged = lambda: q.annotate(spark.read.parquet(path), [rule], as_of=NOW).where("_errors is not null").count()
+    spark.createDataFrame([(1,), (2,)], "k int").write.parquet(path)
+    assert flagged() == 0
+    spark.createDataFrame([(2,)], "k int").write.mode("append").parquet(path)
+    assert flagged() == 2
+
+
+def test_fractional_limits_on_whole_numbers(spark):
+    df = spark.createDataFrame([(0,), (1,), (2,), (3,)], "n int")
+    passing = lambda function, **a: [
+        r.n for r in q.annotate(df, [q.Rule(function=function, arguments={"column": "n", **a})], as_of=NOW).where("_errors is null").orderBy("n").collect()
+    ]
+    assert passing("is_in_range", min_limit=0.5, max_limit=2.5) == [1, 2]
+    assert passing("is_in_list", allowed=[1.5, 2]) == [2]
+    assert passing("is_not_less_than", limit=1.5) == [2, 3]

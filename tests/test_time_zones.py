@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+from tablewright.functions.columns import parse_utc_text
 from tablewright.plans import monitor, orders, quality
 from tests.compare import canon
 
@@ -23,3 +25,12 @@ def test_same_result_in_any_session_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == results[2]
+
+
+def test_utc_text_in_a_gap_of_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("Mar 08 2026 02:30:00:000AM",)], "t string")
+        assert df.select(F.unix_seconds(parse_utc_text("t"))).first()[0] == 1772937000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -6,8 +6,10 @@ import datetime as dt
 import statistics
 
 from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.sources.sinks import csv_report_lines
 from tablewright.operators import skew, windows
 from tests.compare import canon
 
@@ -99,3 +101,16 @@ def test_skew_safe_ranks_equal_plain_ranks(spark):
     want = windows.ranks(df, ["k"], [F.col("v").desc_nulls_last()], [F.col("id")])
     cols = ["k", "id", "row_num", "rnk", "dense_rnk"]
     assert as_set(got, cols) == as_set(want, cols)
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_report_keeps_every_line(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = spark.range(120_000).select("id", F.repeat(F.md5(F.col("id").cast("string")), 8).alias("wide"))
+        lines = csv_report_lines(rows.repartition(16), [F.col("id")])
+        found = lines.agg(F.count("*"), F.count_distinct("line_no"), F.min("line_no"), F.max("line_no")).first()
+        assert tuple(found) == (120_001, 120_001, 1, 120_001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
