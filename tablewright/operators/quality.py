@@ -662,3 +662,47 @@ def rule_summary_table(
     )
     return agg.select(F.inline(stack))
 
+
+def rates_by_group(annotated: DataFrame, **groups: Column) -> DataFrame:
+    """Rows, rows with errors and rows with warnings per group, and both shares in percent (half up)."""
+    counts = annotated.groupBy(*[c.alias(name) for name, c in groups.items()]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_errors").alias("error_rows"),
+        F.count("_warnings").alias("warning_rows"),
+    )
+    share = lambda n: F.round(F.col(n).cast("decimal(18,0)") * 100 / F.col("rows").cast("decimal(18,0)"), 2).cast("decimal(5,2)")
+    return counts.withColumns({"error_pct": share("error_rows"), "warning_pct": share("warning_rows")})
+
+
+def issue_resolution(annotated: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Per broken rule and level: keys that ever broke it, and whether their current version still does.
+
+    The current version of a key has the greatest ``version``. Each row is
+    cut down to its key, version and broken rules before the shuffle.
+    """
+    names = lambda column, level: F.transform(
+        F.coalesce(F.col(column), F.array().cast(ISSUES_TYPE)),
+        lambda issue: F.struct(issue["name"].alias("rule_name"), F.lit(level).alias("level")),
+    )
+    broken = F.concat(names("_errors", "error"), names("_warnings", "warn"))
+    latest = annotated.groupBy(*keys).agg(F.max(version).alias("__latest"))
+    last_broken = (
+        annotated.select(*keys, version, F.explode(broken).alias("__rule"))
+        .groupBy(*keys, "__rule")
+        .agg(F.max(version).alias("__last"))
+    )
+    same = None
+    left, right = last_broken.alias("l"), latest.alias("r")
+    for k in keys:
+        match = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        same = match if same is None else same & match
+    still = F.col("__last") == F.col("__latest")
+    return (
+        left.join(right, same)
+        .groupBy(F.col("__rule.rule_name").alias("rule_name"), F.col("__rule.level").alias("level"))
+        .agg(
+            F.count(F.lit(1)).alias("broken_lines"),
+            F.count_if(~still).alias("repaired_lines"),
+            F.count_if(still).alias("open_lines"),
+        )
+    )

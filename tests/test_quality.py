@@ -206,3 +206,13 @@ def test_fractional_limits_on_whole_numbers(spark):
     assert passing("is_in_range", min_limit=0.5, max_limit=2.5) == [1, 2]
     assert passing("is_in_list", allowed=[1.5, 2]) == [2]
     assert passing("is_not_less_than", limit=1.5) == [2, 3]
+
+
+def test_issue_resolution_and_rates(spark):
+    rows = [(1, 1, None), (1, 2, 5), (2, 1, None), (2, 1, None), (3, 1, 5), (3, 2, None), (4, 1, 5)]
+    df = spark.createDataFrame(rows, "line int, version int, amount int")
+    found = q.annotate(df, [q.Rule(function="is_not_null", arguments={"column": "amount"}, name="amount_set")], as_of=NOW)
+    # line 1 was repaired; line 2 (loaded twice) and line 3 are open
+    assert [tuple(r) for r in q.issue_resolution(found, ["line"], "version").collect()] == [("amount_set", "error", 3, 1, 2)]
+    rates = q.rates_by_group(found, version=F.col("version")).orderBy("version").collect()
+    assert [(r.version, r.rows, r.error_rows, r.warning_rows, str(r.error_pct)) for r in rates] == [(1, 5, 3, 0, "60.00"), (2, 2, 1, 0, "50.00")]
