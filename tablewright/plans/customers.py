@@ -153,6 +153,7 @@ def list_tables(spark: SparkSession, tables_dir: str) -> list[str]:
         .option("recursiveFileLookup", "true")
         .load(tables_dir)
         .select(F.regexp_extract("path", r"/([^/]+?)\.parquet(/.*)?$", 1).alias("name"))
+        .distinct()
     )
     return sorted({r[0] for r in listing.collect() if r[0]})
 

@@ -57,34 +57,36 @@ HISTORY_SCHEMA = T.StructType(
 
 
 def load_dimension_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the configured type 2 load for each snapshot date and report its counts.
+    """Load the customer dimension from every stored snapshot and report each run's counts."""
+    return load_customer_dimension(spark, table(spark, tables_dir, "dim_snapshots"), fresh_path(spark, "dim_load"))
+
+
+def load_customer_dimension(spark: SparkSession, snaps: DataFrame, root: str) -> DataFrame:
+    """Run the configured type 2 load for each snapshot date; returns the load log.
 
     Each run applies one snapshot date to the stored history for the markets
-    it carries (each market its own scope), writes the next history version
-    to a new location, keeps the incoming rows as a run-tagged snapshot
-    (replacing that run's partition, so a rerun changes nothing) and appends
-    its counts per market to a load log.
+    it carries (each market its own scope). Under ``root`` it writes the next
+    history version, the incoming rows and its counts per market, all tagged
+    with the run. Running a date again replaces what that run wrote by the
+    same rows, so it changes nothing.
     """
     from tablewright.sources.loads import LoadConfig, load_with_history
 
     config = LoadConfig(
         mode="scd2", keys=DIM_KEYS, untracked=DIM_UNTRACKED, scope=DIM_SCOPE, latest_by="extracted_at"
     )
-    snaps = table(spark, tables_dir, "dim_snapshots")
     dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    history_path = fresh_path(spark, "dim_history")
-    snapshot_path = fresh_path(spark, "dim_incoming")
-    log_path = fresh_path(spark, "dim_load_log")
-    spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(f"{history_path}/v0")
-    for i, day in enumerate(dates):
+    before = f"{root}/history/start"
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(before)
+    for day in dates:
         run_id = day.strftime("%Y%m%d")
         incoming = snaps.filter(F.col("snapshot_date") == F.lit(day))
-        counts = load_with_history(
-            spark, incoming, config, run_id,
-            f"{history_path}/v{i}", f"{history_path}/v{i + 1}", snapshot_path, day,
-        )
-        counts.withColumn("snapshot_date", F.lit(day)).write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).select(
+        after = f"{root}/history/{run_id}"
+        counts = load_with_history(spark, incoming, config, run_id, before, after, f"{root}/incoming", day)
+        logged = counts.drop("run_id").withColumn("snapshot_date", F.lit(day))
+        write_run_snapshot(logged, f"{root}/log", run_id, logged.columns)
+        before = after
+    return spark.read.parquet(f"{root}/log").select(
         "snapshot_date", F.col("scope").alias("market"), "incoming_rows", "inserted", "updated",
         "deleted", "unchanged",
     )

@@ -323,16 +323,17 @@ def replace_market_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reload the market-months present in late staging over the earlier-loaded rows."""
+    """Reload the market-months present in late staging into the stored table of earlier rows."""
     from tablewright.functions.columns import utc_instant
     from tablewright.operators.history import replace_periods as replace
 
     feed = table(spark, tables_dir, "order_feed")
     cutoff = utc_instant("2026-07-01T00:00:00")
-    target = feed.filter(F.col("ingested_at") < cutoff)
-    staging = feed.filter(F.col("ingested_at") >= cutoff)
     period = F.date_format(utc_date("event_time"), "yyyyMM")
-    return replace(target, staging, ["market"], period)
+    stored = fresh_path(spark, "orders_by_period")
+    replace(feed.filter(F.col("ingested_at") < cutoff), stored, ["market"], period, "earlier")
+    replace(feed.filter(F.col("ingested_at") >= cutoff), stored, ["market"], period, "late")
+    return spark.read.schema(feed.schema).parquet(stored).select(*feed.columns)
 
 
 def upsert_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,28 +31,32 @@ def read_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of a headed CSV export read with a declared schema.
 
-    Nothing is inferred. A line that does not fit the schema becomes a row of
-    NULLs in ``rows``' place and is kept with its raw text in ``rejects``,
-    so no line is silently dropped.
+    Nothing is inferred. A line with the wrong number of fields, or with a
+    value that does not fit its type, becomes a row of NULLs in ``rows`` and
+    is kept with its raw text in ``rejects``, so no line is silently dropped.
+    Fields may hold line breaks, for which each file is read by one task; pass
+    ``multiLine="false"`` for large files without them, which Spark can split.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (
         spark.read.options(**{**CSV_OPTIONS, "emptyValue": EMPTY_MARK, **options})
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("columnPruning", "false")  # else fields are counted only among the columns in use
         .schema(with_corrupt)
         .csv(path)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    rows = raw.select(
-        *[
-            F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f"`{f.name}`")
-            for f in schema.fields
-        ]
-    )
-    rejects = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
+
+    def value(f: T.StructField) -> Column:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
+        return F.when(F.col(CORRUPT).isNull(), c).alias(f.name)
+
+    rows = raw.select(*[value(f) for f in schema.fields])
+    # Spark refuses to read the raw text alone, so the first field is read along with it.
+    first = F.col(f"`{schema.fields[0].name}`").cast("string")
+    rejects = raw.filter(F.col(CORRUPT).isNotNull()).select(F.coalesce(F.col(CORRUPT), first).alias("raw_line"))
     return rows, rejects
 
 

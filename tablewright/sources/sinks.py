@@ -63,29 +63,36 @@ def widen_schema(stored: T.StructType, incoming: T.StructType) -> T.StructType:
 def append_evolving(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Append a batch that may carry new columns to a Parquet table at ``path``.
 
-    Type conflicts are refused before anything is written. The batch is
-    appended with the widened column order, and the table is read back with
-    ``mergeSchema`` so older files show the new columns as NULL.
+    Type conflicts with any column the table ever gained are refused before
+    anything is written. The batch is appended with the widened column order,
+    and older files show the new columns as NULL.
     """
-    stored = spark.read.parquet(path).schema
-    widened = widen_schema(stored, batch.schema)
+    widened = widen_schema(read_evolving(spark, path).schema, batch.schema)
+    align_columns(batch, widened).write.mode("append").parquet(path)
+    return read_evolving(spark, path, widened)
+
+
+def align_columns(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """The batch in the schema's column order; columns it lacks are NULL."""
     by_lower = {c.lower(): c for c in batch.columns}
-    aligned = batch.select(
+    return batch.select(
         *[
             (F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower else F.lit(None))
             .cast(f.dataType)
             .alias(f.name)
-            for f in widened.fields
+            for f in schema.fields
         ]
     )
-    aligned.write.mode("append").parquet(path)
-    return read_evolving(spark, path, widened)
 
 
 def read_evolving(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.option("mergeSchema", "true")
-    df = reader.parquet(path)
-    return df.select(*[f.name for f in schema.fields]) if schema is not None else df
+    """The table with every column that any of its files has.
+
+    With a known ``schema`` no file footers are read to find the columns.
+    """
+    if schema is None:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def write_run_snapshot(
