@@ -8,10 +8,12 @@ of comparing all pairs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.skew import salted_join
 from tablewright.operators.windows import running_sum
 
 
@@ -53,32 +55,31 @@ def restore_key_prefix(
     master: DataFrame,
     column: str,
     master_column: str,
+    plan: DataFrame,
+    id_cols: Sequence[str],
     prefix: str = "T",
 ) -> DataFrame:
     """Rewrite ``k`` as ``prefix + k`` where the master holds that prefixed key.
 
-    Also adds ``known``: the (restored) key is a master key. Master keys are
-    made distinct first, so duplicates in the master never multiply rows.
-    One left join on the prefixed key does both tests: a match on
-    ``prefix + k`` restores, a match on ``k`` itself marks it known.
+    Also adds ``known``: the (restored) key is a master key. The master is
+    turned into one row per spelling that lines may use, with the key it
+    stands for, so one salted join does both and never multiplies rows.
+    ``plan`` names the salts of very common keys (``heavy_key_plan``) and
+    ``id_cols`` identify a line.
     """
-    keys = master.select(F.col(master_column).alias("__mk")).distinct()
-    base = lines.withColumn(
-        "__cand",
-        F.when(~F.col(column).startswith(prefix), F.concat(F.lit(prefix), F.col(column))),
-    )
-    restored = base.join(
-        keys.withColumnRenamed("__mk", "__hit"), base["__cand"] == F.col("__hit"), "left"
-    )
-    fixed = restored.withColumn(
-        column, F.when(F.col("__hit").isNotNull(), F.col("__hit")).otherwise(F.col(column))
-    ).drop("__cand", "__hit")
-    known = keys.withColumn("__known", F.lit(True))
-    return (
-        fixed.join(known, fixed[column] == known["__mk"], "left")
-        .withColumn("known", F.coalesce(F.col("__known"), F.lit(False)))
-        .drop("__mk", "__known")
+    key = F.col("__key")
+    bare = F.substr(key, F.lit(len(prefix) + 1))
+    restorable = key.startswith(prefix) & ~bare.startswith(prefix)
+    spelling = lambda text, restored: F.struct(text.alias("text"), F.lit(restored).alias("restored"))
+    spellings = (
+        master.select(F.col(master_column).alias("__key"))
+        .filter(key.isNotNull())
+        .select(key, F.explode(F.when(restorable, F.array(spelling(key, 0), spelling(bare, 1))).otherwise(F.array(spelling(key, 0)))).alias("__s"))
+        .groupBy(F.col("__s.text").alias(column))
+        .agg(F.max_by("__key", "__s.restored").alias("__key"))
     )
+    found = salted_join(lines, spellings, column, plan, id_cols, "left")
+    return found.withColumns({column: F.coalesce("__key", column), "known": F.col("__key").isNotNull()}).drop("__key")
 
 
 def calendar_weeks(calendar: DataFrame, calendar_id: str) -> DataFrame:
@@ -117,6 +118,18 @@ def fiscal_period_join(
     )
 
 
+def closing_days(calendar: DataFrame, close_day: int = 7, calendar_id: str = "ISO") -> DataFrame:
+    """(order_month, closes): each month and the ``close_day``-th workday of the month after it."""
+    workdays = calendar.filter((F.col("calendar_id") == calendar_id) & F.col("is_workday")).select("day").distinct()
+    month = F.trunc("day", "month")
+    nth = F.row_number().over(Window.partitionBy(month).orderBy("day"))
+    return (
+        workdays.withColumn("__n", nth)
+        .filter(F.col("__n") == close_day)
+        .select(F.add_months(month, -1).alias("order_month"), F.col("day").alias("closes"))
+    )
+
+
 def open_months(
     calendar: DataFrame, as_of: _dt.date, close_day: int = 7, calendar_id: str = "ISO"
 ) -> DataFrame:
@@ -162,7 +175,10 @@ def budget_matches(
     each cost covers the budgets up to the next dearer cost, and buyers find
     their range by an equi-join on a coarse cost bucket. No buyer-item pair
     is ever formed; the item side is bounded by the distinct item costs.
+    Buyers who can afford everything, often most of them, need no match: they
+    get the totals. Items without a cost are left out.
     """
+    items = items.filter(item_cents.isNotNull())
     blk = F.floor(F.col("__cost") / bucket_cents)
     per_cost = (
         items.select(item_cents.alias("__cost"), F.col(item_id))
@@ -184,29 +200,33 @@ def budget_matches(
     ranges = in_blk.join(blk_next, "__blk", "left").select(
         "__cost", "__cum", "__top", F.coalesce("__nx", "__nb").alias("__next")
     )
-    max_cost = items.agg(F.max(item_cents)).scalar()
-    spans = ranges.select(
+    spans = ranges.filter(F.col("__next").isNotNull()).select(
         "__cost",
         "__cum",
         "__top",
-        F.col("__next"),
+        "__next",
         F.explode(
-            F.sequence(
-                F.floor(F.col("__cost") / bucket_cents),
-                F.floor(F.coalesce(F.col("__next") - 1, F.col("__cost")) / bucket_cents),
-            )
+            F.sequence(F.floor(F.col("__cost") / bucket_cents), F.floor((F.col("__next") - 1) / bucket_cents))
         ).alias("__b"),
     )
-    b = buyers.withColumn("__budget", budget_cents).withColumn(
-        "__b", F.floor(F.least(F.col("__budget"), max_cost) / bucket_cents)
+    everything = per_cost.agg(
+        F.max("__cost").alias("cost"), F.sum("__n").alias("items"), F.max_by("__top", "__cost").alias("top")
+    ).first()
+    if everything["cost"] is None:
+        return buyers.withColumns({"affordable": F.lit(0).cast("bigint"), "top_item": F.lit(None).cast("string")}).limit(0)
+    b = buyers.withColumn("__budget", budget_cents)
+    rich = b.filter(F.col("__budget") >= everything["cost"]).select(
+        *buyers.columns, F.lit(everything["items"]).cast("bigint").alias("affordable"), F.lit(everything["top"]).alias("top_item")
     )
+    b = b.filter(F.col("__budget") < everything["cost"]).withColumn("__b", F.floor(F.col("__budget") / bucket_cents))
     cond = (
         (b["__b"] == spans["__b"])
         & (b["__budget"] >= spans["__cost"])
-        & (spans["__next"].isNull() | (b["__budget"] < spans["__next"]))
+        & (b["__budget"] < spans["__next"])
     )
-    return b.join(spans, cond, "inner").select(
+    some = b.join(spans, cond, "inner").select(
         *[b[c] for c in buyers.columns],
-        spans["__cum"].alias("affordable"),
+        spans["__cum"].cast("bigint").alias("affordable"),
         spans["__top"].alias("top_item"),
     )
+    return rich.union(some)

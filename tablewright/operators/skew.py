@@ -78,11 +78,24 @@ def salt_plan(
     return hot.withColumn("salts", n.cast("int"))
 
 
+def heavy_key_plan(df: DataFrame, key: str) -> DataFrame:
+    """Salts for each key that holds more rows than an even shuffle partition would.
+
+    With p partitions fewer than p keys can do so, and their salts add up to
+    less than 2p, whatever the size of the table: the plan is always small.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = key_counts(df, key)
+    shares = F.col("rows") * parts / counts.agg(F.sum("rows")).scalar()
+    return materialize_plan(counts.filter(shares > 1).withColumn("salts", F.ceil(shares).cast("int")), key)
+
+
 def materialize_plan(plan: DataFrame, key: str) -> DataFrame:
     """Evaluate a salt plan once and return it as a small local table.
 
-    The plan holds at most ``top_n`` keys (a bounded configuration), so both
-    join sides can broadcast the same, already computed, plan.
+    The plan holds a bounded number of keys (see ``hot_keys`` and
+    ``heavy_key_plan``), so both join sides can broadcast the same, already
+    computed, plan.
     """
     rows = plan.select(key, "salts").collect()
     schema = plan.select(key, "salts").schema
@@ -137,11 +150,15 @@ def salted_join(
 
     ``plan`` should be materialised once (``materialize_plan``) so both
     sides see the same salts. Supports inner and left joins (the large side
-    is the left side).
+    is the left side). Rows without a key match nothing and are spread too.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted joins support inner and left joins")
-    left = salt_rows(large, key, plan, id_cols, "__salt")
+    parts = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anywhere = F.pmod(F.xxhash64(*id_cols), F.lit(parts)).cast("int")
+    left = salt_rows(large, key, plan, id_cols, "__salt").withColumn(
+        "__salt", F.when(F.col(key).isNull(), anywhere).otherwise(F.col("__salt"))
+    )
     right = replicate_rows(small, key, plan, "__salt").withColumnRenamed(key, "__rk")
     cond = (left[key] == right["__rk"]) & (left["__salt"] == right["__salt"])
     out = left.join(right, cond, how)

@@ -5,17 +5,19 @@ be very large (a guest account holding a tenth of all rows) the running
 operators here split each key into ordered buckets: a window runs inside
 each (key, bucket), a small per-bucket aggregate gives every bucket the
 total of the buckets before it, and one join adds that offset back. The
-bucket must not decrease along the window order (a day of the first order
-column, for example), so the result equals the plain window's.
+bucket must not decrease along the window order (an even range or a day of
+the first order column, for example), so the result equals the plain window's.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from tablewright.session import fresh_path
 
@@ -240,14 +242,6 @@ def date_gaps(df: DataFrame, partition_by: Sequence[str], day_col: str) -> DataF
     )
 
 
-def top_per_group(
-    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
-) -> DataFrame:
-    """The first row per key by ``order_by`` (include a tie-breaker for determinism)."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
 def day_bucket(ts: Column) -> Column:
     """Whole UTC days since the epoch: a bucket that never decreases with time.
 
@@ -287,57 +281,37 @@ def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: in
     )
 
 
-def rank_buckets(
-    df: DataFrame, key: str, value: str, plan: DataFrame
-) -> DataFrame:
-    """Descending value boundaries that cut each hot key into ``salts`` ranges.
+def with_even_ranges(df: DataFrame, number: Column, out: str, like: DataFrame | None = None) -> DataFrame:
+    """Add ``out``, the range that ``number`` falls in: never decreasing with it, NULLs in range 0.
 
-    ``plan`` lists hot keys with their number of ranges (a small, bounded
-    table). Boundaries are approximate quantiles from a mergeable sketch, so
-    computing them never gathers a key's values in one place.
+    Approximate quantiles cut the numbers into one range per shuffle
+    partition, so no range holds much more than its share of the rows, however
+    large a key is or however busy a day. Only rows with equal numbers can't
+    be parted. The quantiles come from ``like`` if given, a table with similar
+    numbers that is cheaper to read; they decide how even the ranges are, not
+    the results.
     """
-    hot = df.join(F.broadcast(plan.select(key, "salts")), key)
-    grid = 256
-    per_key = hot.groupBy(key).agg(
-        F.least(F.max("salts"), F.lit(grid)).alias("__n"),
-        F.percentile_approx(value, F.array(*[F.lit(i / grid) for i in range(1, grid)]), 10_000).alias("__q"),
-    )
-    # Keep n - 1 of the quantiles, evenly spaced, highest first; one range needs none.
-    picks = F.when(
-        F.col("__n") > 1,
-        F.transform(
-            F.sequence(F.lit(1), F.col("__n") - 1),
-            lambda i: F.element_at(F.col("__q"), F.floor(i * grid / F.col("__n")).cast("int")),
-        ),
-    ).otherwise(F.array().cast(ArrayType(df.schema[value].dataType)))
-    return per_key.select(key, F.reverse(F.array_distinct(picks)).alias("__bounds"))
-
-
-def ranks_skew_safe(
-    df: DataFrame,
-    key: str,
-    value: str,
-    tie_breaker: str,
-    bounds: DataFrame | None = None,
-) -> DataFrame:
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    as_double = F.coalesce(number.cast("double"), F.lit(float("-inf")))
+    seen = (df if like is None else like).select(as_double.alias("__number"))
+    cuts = seen.approxQuantile("__number", [i / ranges for i in range(1, ranges)], min(0.001, 0.25 / ranges))
+    bounds = sorted({c for c in cuts if math.isfinite(c)})
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="__number", outputCol=out)
+    return cutter.transform(df.withColumn("__number", as_double)).drop("__number").withColumn(out, F.col(out).cast("int"))
+
+
+def ranks_skew_safe(df: DataFrame, key: str, value: str, tie_breaker: str) -> DataFrame:
     """row_num, rnk and dense_rnk per ``key`` by ``value`` descending (NULLs last).
 
-    Hot keys (those in ``bounds``) are cut into value ranges; equal values
-    always share a range, so ranks inside a range plus the row and distinct
-    value counts of the ranges before it equal the ranks over the whole key.
-    Other keys form a single range and behave like a plain window.
+    Every key is cut into value ranges. Equal values share a range, so ranks
+    inside a range plus the row and distinct value counts of the ranges above
+    it equal the ranks over the whole key.
     """
-    if bounds is None:
-        return ranks(df, [key], [F.col(value).desc_nulls_last()], [F.col(tie_breaker)])
-    b = F.broadcast(bounds)
-    with_b = df.join(b, key, "left")
     v = F.col(value)
-    above = F.size(F.filter(F.coalesce("__bounds", F.array().cast(bounds.schema["__bounds"].dataType)),
-                            lambda x: x > v))
-    nbounds = F.coalesce(F.size("__bounds"), F.lit(0))
-    d = with_b.withColumn(BUCKET, F.when(v.isNull(), nbounds + 1).otherwise(above)).drop("__bounds")
-    order = [v.desc_nulls_last()]
-    local = ranks(d, [key, BUCKET], order, [F.col(tie_breaker)])
+    d = with_even_ranges(df, v, BUCKET).withColumn(BUCKET, -F.col(BUCKET))
+    local = ranks(d, [key, BUCKET], [v.desc_nulls_last()], [F.col(tie_breaker)])
     stats = d.groupBy(key, BUCKET).agg(
         F.count(F.lit(1)).alias("__rows"),
         (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("__vals"),

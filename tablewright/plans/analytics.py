@@ -1,8 +1,8 @@
 """Window analytics over the current order lines.
 
-Running and remaining aggregates per customer or store use day buckets of
-event_time, so a key as large as the guest account is spread over one task
-per (key, day) instead of landing in a single task.
+Running and remaining aggregates per customer or store work in ranges of
+event_time that hold about equally many lines, so a key as large as the guest
+account, or its busiest day, is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators import skew, windows
+from tablewright.operators import windows
 from tablewright.plans.common import current_lines, table, with_order_day
 from tablewright.functions.columns import strict_date
+from tablewright.session import stored
 
 MONEY = T.DecimalType(28, 2)
-# Orders of one hot customer ranked together in one task, at most.
-ORDERS_PER_RANGE = 200_000
 LINE_ORDER = ["event_time", "order_id", "line_no"]
 
 
+def _lines_by_time(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current lines with ``time_range``, cut so that each range has about equally many lines."""
+    lines = current_lines(spark, tables_dir).select("order_id", "line_no", "event_time", *columns)
+    feed = table(spark, tables_dir, "order_feed")
+    return windows.with_even_ranges(lines, F.unix_micros("event_time"), "time_range", like=feed)
+
+
 def rank_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's orders ranked by order total: row number, rank, dense rank.
 
-    Customers with very many orders (the guest account) are ranked in value
-    ranges spread over several tasks; see ``windows.ranks_skew_safe``.
+    Orders are ranked in value ranges, so that a customer with very many of
+    them (the guest account) is spread over several tasks.
     """
     lines = current_lines(spark, tables_dir)
     orders = (
@@ -36,11 +42,7 @@ def rank_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .filter(F.col("customer_id").isNotNull())
     )
-    plan = skew.materialize_plan(
-        skew.salt_plan(skew.hot_keys(orders, "customer_id"), ORDERS_PER_RANGE, 256), "customer_id"
-    )
-    bounds = windows.rank_buckets(orders, "customer_id", "order_total", plan)
-    ranked = windows.ranks_skew_safe(orders, "customer_id", "order_total", "order_id", bounds)
+    ranked = windows.ranks_skew_safe(stored(orders, "order_totals"), "customer_id", "order_total", "order_id")
     return ranked.select("customer_id", "order_id", "order_total", "row_num", "rnk", "dense_rnk")
 
 
@@ -54,14 +56,14 @@ def second_highest_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current line's customer spend so far (by event time, order, line)."""
-    lines = current_lines(spark, tables_dir).filter(F.col("customer_id").isNotNull())
+    lines = _lines_by_time(spark, tables_dir, "customer_id", "total_amount")
     out = windows.running_sum(
-        lines.select("customer_id", "order_id", "line_no", "event_time", "total_amount"),
+        lines.filter(F.col("customer_id").isNotNull()),
         ["customer_id"],
         [F.col(c) for c in LINE_ORDER],
         "total_amount",
         "running_total",
-        bucket=windows.day_bucket(F.col("event_time")),
+        bucket=F.col("time_range"),
     )
     return out.select(
         "customer_id", "order_id", "line_no", "event_time",
@@ -71,32 +73,26 @@ def running_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remaining_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean line amount of the store from each current line to the store's last line."""
-    lines = current_lines(spark, tables_dir).select(
-        "store_id", "order_id", "line_no", "event_time", "total_amount"
-    )
     out = windows.remaining_mean(
-        lines,
+        _lines_by_time(spark, tables_dir, "store_id", "total_amount"),
         ["store_id"],
         [F.col(c).desc() for c in LINE_ORDER],
         "total_amount",
         "remaining_avg",
-        reverse_bucket=-windows.day_bucket(F.col("event_time")),
+        reverse_bucket=-F.col("time_range"),
     )
     return out.select("store_id", "order_id", "line_no", "remaining_avg")
 
 
 def forward_fill_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing staff ids filled with the store's last known staff id before the line."""
-    lines = current_lines(spark, tables_dir).select(
-        "store_id", "order_id", "line_no", "event_time", "staff_id"
-    )
     out = windows.forward_fill(
-        lines,
+        _lines_by_time(spark, tables_dir, "store_id", "staff_id"),
         ["store_id"],
         [F.col(c) for c in LINE_ORDER],
         "staff_id",
         "__filled",
-        bucket=windows.day_bucket(F.col("event_time")),
+        bucket=F.col("time_range"),
     )
     return out.select("store_id", "order_id", "line_no", "event_time", F.col("__filled").alias("staff_id"))
 

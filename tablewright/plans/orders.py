@@ -22,6 +22,7 @@ from tablewright.functions.columns import (
 from tablewright.operators import joins, versions
 from tablewright.operators import quality as q
 from tablewright.operators.shaping import load_window, stamp_audit
+from tablewright.operators.skew import heavy_key_plan, salted_join
 from tablewright.plans.common import (
     CHECK_TIME,
     conform_order_lines,
@@ -30,7 +31,7 @@ from tablewright.plans.common import (
     with_order_day,
     with_status,
 )
-from tablewright.session import fresh_path
+from tablewright.session import fresh_path, stored
 
 MONEY = T.DecimalType(28, 2)
 
@@ -108,15 +109,19 @@ def curate_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_orders_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current lines with their customer's segment, country and market (left join)."""
+    """Current lines with their customer's segment, country and market (left join).
+
+    The lines of very common customers, and those without one, are spread over many tasks.
+    """
     lines = current_lines(spark, tables_dir).select("order_id", "line_no", "customer_id")
     cust = table(spark, tables_dir, "customer_master").select(
-        F.col("customer_id").alias("__cid"),
+        "customer_id",
         "segment",
         "country",
         F.col("market").alias("customer_market"),
     )
-    return lines.join(cust, lines["customer_id"] == cust["__cid"], "left").drop("__cid")
+    plan = heavy_key_plan(table(spark, tables_dir, "order_feed"), "customer_id")
+    return salted_join(lines, cust, "customer_id", plan, ["order_id", "line_no"], "left")
 
 
 def daily_market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +181,8 @@ def period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             "previous_period"
         )
     )
-    return lines.join(first, "market").select(
+    # Stored, so that Spark knows it is small and need not shuffle the lines on a few markets.
+    return lines.join(stored(first, "market_starts"), "market").select(
         "order_id",
         "line_no",
         "market",
@@ -186,6 +192,40 @@ def period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and month, lines whose current version landed after the month had closed.
+
+    Shows how much a closed month was restated: the amounts as they stood on
+    its closing day (the seventh workday of the next month) and as they are now.
+    """
+    feed = table(spark, tables_dir, "order_feed")
+    closes = joins.closing_days(table(spark, tables_dir, "fiscal_calendar"))
+    late = (
+        with_order_day(current_lines(spark, tables_dir))
+        .withColumn("order_month", F.trunc("order_day", "month"))
+        .join(F.broadcast(closes), "order_month")  # one row a month
+        .filter(utc_date("ingested_at") > F.col("closes"))
+        .select("order_id", "line_no", "market", "order_month", "closes", F.col("total_amount").alias("now"))
+    )
+    landed = feed.select(
+        F.col("order_id").alias("__order"), F.col("line_no").alias("__line"),
+        "event_time", "total_amount", utc_date("ingested_at").alias("landed"),
+    )
+    same_line = F.col("order_id").eqNullSafe(F.col("__order")) & F.col("line_no").eqNullSafe(F.col("__line"))
+    lines = (
+        late.join(landed, same_line & (F.col("landed") <= F.col("closes")), "left")
+        .groupBy("order_id", "line_no", "market", "order_month", "now")
+        .agg(F.count("landed").alias("versions"), F.max_by("total_amount", "event_time").alias("then"))
+    )
+    amount = lambda name: F.sum(F.coalesce(name, F.lit(0))).cast(MONEY)
+    return lines.groupBy("market", "order_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("versions") == 0).alias("new_lines"),
+        amount("then").alias("closed_amount"),
+        amount("now").alias("current_amount"),
+    )
+
+
 def _spend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_lines(spark, tables_dir).filter(
         F.col("customer_id").isNotNull()
@@ -279,7 +319,8 @@ def restore_sku_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current lines' skus with the master's T prefix restored, and whether known."""
     lines = current_lines(spark, tables_dir).select("order_id", "line_no", "sku")
     master = table(spark, tables_dir, "product_master")
-    return joins.restore_key_prefix(lines, master, "sku", "sku", "T").select(
+    plan = heavy_key_plan(table(spark, tables_dir, "order_feed"), "sku")
+    return joins.restore_key_prefix(lines, master, "sku", "sku", plan, ["order_id", "line_no"], "T").select(
         "order_id", "line_no", "sku", "known"
     )
 
@@ -330,10 +371,10 @@ def replace_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = table(spark, tables_dir, "order_feed")
     cutoff = utc_instant("2026-07-01T00:00:00")
     period = F.date_format(utc_date("event_time"), "yyyyMM")
-    stored = fresh_path(spark, "orders_by_period")
-    replace(feed.filter(F.col("ingested_at") < cutoff), stored, ["market"], period, "earlier")
-    replace(feed.filter(F.col("ingested_at") >= cutoff), stored, ["market"], period, "late")
-    return spark.read.schema(feed.schema).parquet(stored).select(*feed.columns)
+    target = fresh_path(spark, "orders_by_period")
+    replace(feed.filter(F.col("ingested_at") < cutoff), target, ["market"], period, "earlier")
+    replace(feed.filter(F.col("ingested_at") >= cutoff), target, ["market"], period, "late")
+    return spark.read.schema(feed.schema).parquet(target).select(*feed.columns)
 
 
 def upsert_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,6 +39,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows written under the work root and read back: computed once, and of known size to Spark."""
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):
@@ -77,9 +84,3 @@ def scale_settings(input_bytes: int, executor_cores: int, partition_bytes: int =
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
     }
-
-
-def apply_settings(spark: SparkSession, settings: dict) -> None:
-    """Set runtime SQL settings on a session (static settings are left alone)."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)

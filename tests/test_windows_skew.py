@@ -94,15 +94,67 @@ def test_skew_safe_ranks_equal_plain_ranks(spark):
     rows = [(1, i, None if i % 17 == 0 else (i * 37) % 200) for i in range(3000)]
     rows += [(k, 10_000 + k * 10 + j, (k * j) % 7) for k in range(2, 30) for j in range(k % 6)]
     df = spark.createDataFrame(rows, "k bigint, id bigint, v int")
-    plan = skew.materialize_plan(skew.salt_plan(skew.hot_keys(df, "k", min_count=100), 300, 64), "k")
-    bounds = windows.rank_buckets(df, "k", "v", plan)
-    assert len(bounds.first()["__bounds"]) > 3
-    got = windows.ranks_skew_safe(df, "k", "v", "id", bounds)
+    got = windows.ranks_skew_safe(df, "k", "v", "id")
     want = windows.ranks(df, ["k"], [F.col("v").desc_nulls_last()], [F.col("id")])
     cols = ["k", "id", "row_num", "rnk", "dense_rnk"]
     assert as_set(got, cols) == as_set(want, cols)
 
 
+def test_even_ranges_split_a_busy_day(spark):
+    # Made-up times: nine in ten rows fall on one day.
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, F.col("id")).otherwise(F.col("id") * 1_000_000).alias("t"))
+    df = df.union(spark.createDataFrame([(None,)], "t bigint"))
+    cut = windows.with_even_ranges(df, F.col("t"), "r")
+    found = cut.groupBy("r").agg(F.count("*").alias("n"), F.min("t").alias("low"), F.max("t").alias("high")).orderBy("r").collect()
+    assert len(found) == 8 and max(r["n"] for r in found) < 1.2 * 20_000 / 8
+    assert all(a["high"] < b["low"] for a, b in zip(found, found[1:]))
+    assert cut.filter("t is null").first()["r"] == 0
+    assert windows.with_even_ranges(df.limit(0), F.col("t"), "r").count() == 0
+
+
+def test_join_spreads_common_and_missing_keys(spark):
+    # Made-up lines: half without a key, a third with the same one.
+    lines = spark.range(12_000).select("id", F.when(F.col("id") % 2 == 0, None).when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("k"))
+    names = spark.createDataFrame([(7, "seven"), (9, "nine"), (None, "nobody")], "k bigint, name string")
+    plan = skew.heavy_key_plan(lines, "k")
+    assert [tuple(r) for r in plan.collect()] == [(7, 6)]
+    want = as_set(lines.join(names, "k", "left"), ["id", "k", "name"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = skew.salted_join(lines, names, "k", plan, ["id"], "left")
+        assert as_set(got, ["id", "k", "name"]) == want
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 12_000 / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_prefix_is_restored_once_and_only_where_missing(spark):
+    from tablewright.operators.joins import restore_key_prefix
+
+    master = spark.createDataFrame([("T1",), ("T1",), ("1",), ("T2",), ("TT3",), ("4",), (None,)], "sku string")
+    lines = spark.createDataFrame(list(enumerate(["1", "2", "T2", "T3", "4", "5", None, ""])), "id int, sku string")
+    got = restore_key_prefix(lines, master, "sku", "sku", skew.heavy_key_plan(lines, "sku"), ["id"])
+    assert sorted((r["id"], r["sku"], r["known"]) for r in got.collect()) == [
+        (0, "T1", True), (1, "T2", True), (2, "T2", True), (3, "T3", False),
+        (4, "4", True), (5, "5", False), (6, None, False), (7, "", False),
+    ]
+
+
+def test_budgets_match_the_items_they_cover(spark):
+    from tablewright.operators.joins import budget_matches
+
+    items = spark.createDataFrame([("a", 100), ("b", 100), ("c", 25_000), ("d", 50_000), ("e", None)], "item string, cents bigint")
+    buyers = spark.createDataFrame([(1, 99), (2, 100), (3, 24_999), (4, 25_000), (5, 50_000), (6, 10**9), (7, None)], "id int, budget bigint")
+    got = budget_matches(buyers, items, F.col("budget"), F.col("cents"), "item")
+    assert sorted((r["id"], r["affordable"], r["top_item"]) for r in got.collect()) == [
+        (2, 2, "a"), (3, 2, "a"), (4, 3, "c"), (5, 4, "d"), (6, 4, "d"),
+    ]
+    assert budget_matches(buyers, items.limit(0), F.col("budget"), F.col("cents"), "item").count() == 0
+
+
 @pytest.mark.parametrize("partitions", ["8", "200"])
 def test_report_keeps_every_line(spark, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
