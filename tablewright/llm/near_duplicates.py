@@ -105,7 +105,7 @@ def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
             row, term = shingle_sets(part.column("text"), n)
             cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
             terms = pa.array([term[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("family"), terms], names=["id", "family", "terms"])
+            yield pa.RecordBatch.from_arrays([*(part.column(k) for k in ("id", "family", "chunks")), terms], names=["id", "family", "chunks", "terms"])
 
 
 def common_terms(sets: list[np.ndarray]) -> np.ndarray:
@@ -145,7 +145,8 @@ def _core(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.R
             assert family == hub_family
             common = len(own) if leads else len(np.intersect1d(hub, own, assume_unique=True))
             flags.append(1000 * common >= round(1000 * similarity) * (len(own) + len(hub) - common))
-        marked = pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("id", "family", "terms")), pa.array(flags, type=pa.bool_())], names=["id", "family", "terms", "core"])
+        kept = ["id", "family", "chunks", "chunk", "terms"]
+        marked = pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), pa.array(flags, type=pa.bool_())], names=[*kept, "core"])
         yield marked.filter(batch.column("own"))
 
 
@@ -172,10 +173,23 @@ def _links(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
+def _with_chunks(families: DataFrame) -> DataFrame:
+    """Add ``chunks``, into how many parts a family is cut.
+
+    A family of several parts has more than ``CHUNK`` members, so its size can
+    be copied to ``CHUNK`` places and the members look it up there, spread out.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    large = sizes.where("chunks > 1").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(CHUNK - 1))))
+    placed = families.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(CHUNK)).cast("int"))
+    return placed.join(large, ["family", "place"], "left").select("id", "family", F.coalesce("chunks", F.lit(1)).alias("chunks"))
+
+
 def _meetings(members: DataFrame) -> DataFrame:
     """Deal out members so that each one outside the core meets every other member of its family once."""
     size = lambda flag: F.ceil(F.greatest(F.sum(F.when(flag, 1).otherwise(0)) / CHUNK, F.sum(F.when(flag, F.length("terms")).otherwise(0)) / (8 * CHUNK_SHINGLES))).cast("int")
-    chunks = members.groupBy("family").agg(size(F.col("core")).alias("inner"), size(~F.col("core")).alias("outer")).where("outer > 0")
+    counts = members.groupBy("family").agg(size(F.col("core")).alias("inner"), size(~F.col("core")).alias("outer"), F.max("chunks").alias("chunks"))
+    counts = counts.where("outer > 0").select("family", "inner", "outer", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     outer = lambda: F.sequence(F.lit(0), F.col("outer") - 1)
     inner = F.sequence(F.lit(0), F.col("inner") - 1)
     place = F.pmod(F.xxhash64("id"), F.when(F.col("core"), F.col("inner")).otherwise(F.col("outer"))).cast("int")
@@ -187,7 +201,7 @@ def _meetings(members: DataFrame) -> DataFrame:
         )
     )
     return (
-        members.join(chunks, "family")
+        members.join(counts, ["family", "chunk"])
         .withColumn("place", place)
         .select("id", "terms", F.explode(met).alias("met"), "family")
         .select(F.xxhash64("family", "met").alias("meeting"), "id", "terms")
@@ -212,22 +226,20 @@ def near_duplicate_groups(
     buckets = classes.select("id", F.explode("bands").alias("value"))
     stars = buckets.groupBy("value").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
     candidates = buckets.join(stars.drop("last"), "value").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    families = stored(connected_components(candidates).toDF("id", "family"), "families")
+    families = stored(_with_chunks(stored(connected_components(candidates).toDF("id", "family"), "families")), "sized_families")
 
-    sets = stored(may_be_in(texts, families.select("id"), "id").join(families, "id").mapInArrow(lambda b: _sets(b, shingle_words), "id long, family long, terms binary"), "sets")
-    chunks = sets.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    sets = stored(may_be_in(texts, families.select("id"), "id").join(families, "id").mapInArrow(lambda b: _sets(b, shingle_words), "id long, family long, chunks int, terms binary"), "sets")
     leads = F.col("id") == F.col("family")
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     places = F.when(leads, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(chunk))
     dealt = (
-        sets.join(chunks, "family")
-        .withColumn("own_chunk", chunk)
+        sets.withColumn("own_chunk", chunk)
         .withColumn("chunk", F.explode(places))
-        .select("id", "family", "terms", "chunk", leads.alias("leads"), (~leads | (F.col("chunk") == F.col("own_chunk"))).alias("own"))
+        .select("id", "family", "chunks", "terms", "chunk", leads.alias("leads"), (~leads | (F.col("chunk") == F.col("own_chunk"))).alias("own"))
         .repartition("family", "chunk")
         .sortWithinPartitions("family", "chunk", F.desc("leads"))
     )
-    members = stored(dealt.mapInArrow(lambda b: _core(b, similarity), "id long, family long, terms binary, core boolean"), "members")
+    members = stored(dealt.mapInArrow(lambda b: _core(b, similarity), "id long, family long, chunks int, chunk int, terms binary, core boolean"), "members")
     inner = members.where("core and id != family").select(F.col("id").alias("a"), F.col("family").alias("b"))
     outer = _meetings(members).mapInArrow(lambda b: _links(b, similarity), "a long, b long")
     groups = connected_components(inner.union(outer))

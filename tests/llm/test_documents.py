@@ -36,7 +36,9 @@ def shingle_set(text, n):
     return {tuple(found[k : k + n]) for k in range(max(len(found) - n + 1, 1))} if found else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("chunk", [near_duplicates.CHUNK, 4])  # with 4, families are cut into several parts
+def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     sets = [shingle_set(t, 4) for t in texts]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(group[:], 2):
