@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,6 +191,21 @@ def load_rules(rule_table: DataFrame, rule_set: str) -> list[Rule]:
     return rules_from_dicts(dicts, rule_set, json_arguments=True)
 
 
+def rules_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """Rules as rows of a rule table, arguments as JSON text; ``load_rules`` reads them back."""
+    schema = (
+        "name string, criticality string, "
+        "check struct<function: string, arguments: map<string, string>, for_each_column: array<string>>, "
+        "filter string, run_config_name string, user_metadata map<string, string>"
+    )
+    rows = [
+        (r.name, r.criticality, (r.function, {k: json.dumps(v) for k, v in r.arguments.items()}, None),
+         r.filter, r.rule_set, dict(r.user_metadata) or None)
+        for r in rules
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
 def rules_from_yaml(text: str, rule_set: str = "default") -> list[Rule]:
     """Rules from YAML text holding a list of rule mappings (as ``rules_from_dicts``)."""
     import yaml

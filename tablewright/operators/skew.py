@@ -145,12 +145,14 @@ def salted_join(
     plan: DataFrame,
     id_cols: Sequence[str],
     how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join on ``key`` with hot keys spread over salts; same rows as the plain join.
 
     ``plan`` should be materialised once (``materialize_plan``) so both
     sides see the same salts. Supports inner and left joins (the large side
     is the left side). Rows without a key match nothing and are spread too.
+    ``condition`` narrows the matches further.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted joins support inner and left joins")
@@ -161,7 +163,7 @@ def salted_join(
     )
     right = replicate_rows(small, key, plan, "__salt").withColumnRenamed(key, "__rk")
     cond = (left[key] == right["__rk"]) & (left["__salt"] == right["__salt"])
-    out = left.join(right, cond, how)
+    out = left.join(right, cond if condition is None else cond & condition, how)
     return out.drop(right["__salt"]).drop(left["__salt"]).drop("__rk")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import types as T
 from tablewright.functions import text
 from tablewright.operators import privacy, profile
 from tablewright.operators import quality as q
-from tablewright.operators.shaping import sample_by_key_hash
+from tablewright.operators.shaping import map_columns, sample_by_key_hash
 from tablewright.plans.common import table
-from tablewright.session import fresh_path
+from tablewright.session import fresh_path, stored
+from tablewright.sources.sinks import replace_where
 
 CUSTOMER_POLICY = {
     "email": "mask_domain",
@@ -22,6 +24,16 @@ CUSTOMER_POLICY = {
     "dob": "redact",
     "address": "tokenize_deterministic",
 }
+# Stored column name to finance's name for it; the two address columns swap names.
+FINANCE_NAMES = {
+    "customer_id": "customer_no",
+    "customer_name": "full_name",
+    "address": "billing_address",
+    "billing_address": "address",
+    "monthly_income": "income",
+    "credit_limit": "limit",
+}
+DRAFT_RULES = "customers_draft"
 NUMERIC_PROFILE_COLUMNS = ["age", "monthly_income", "savings"]
 
 
@@ -137,6 +149,33 @@ def suggest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.suggest_rules(df, prof, bounds)
 
 
+def publish_suggested_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the suggested customer rules as the draft rule set, in place of its earlier rules."""
+    customers, stored_rules = (table(spark, tables_dir, t) for t in ("customer_master", "quality_rules"))
+    rules = profile.rules_from_suggestions(suggest_rules(spark, tables_dir), customers.schema)
+    rules = [dataclasses.replace(r, rule_set=DRAFT_RULES) for r in rules]
+    path = publish_rules(stored_rules, rules, customers.schema, DRAFT_RULES)
+    return spark.read.parquet(path).select(
+        "run_config_name", F.col("name").alias("rule_name"), "criticality", F.col("check.function").alias("function"), "filter"
+    )
+
+
+def publish_rules(stored_rules: DataFrame, rules: list[q.Rule], checked: T.StructType, rule_set: str) -> str:
+    """Write the next version of a rule table, with one rule set replaced; returns its path."""
+    q.validate_rules(rules, checked)
+    path = fresh_path(stored_rules.sparkSession, "quality_rules")
+    new = q.rules_table(stored_rules.sparkSession, rules)
+    replace_where(stored_rules, new, F.col("run_config_name") == rule_set, path)
+    return path
+
+
+def finance_customer_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table under finance's column names; the copy they return gets the stored names again."""
+    extract = stored(map_columns(table(spark, tables_dir, "customer_master"), FINANCE_NAMES), "finance_extract")
+    stored(map_columns(extract, FINANCE_NAMES, reverse=True), "finance_returned")
+    return extract
+
+
 def score_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows passing and failing each suggested customer rule."""
     df = table(spark, tables_dir, "customer_master")

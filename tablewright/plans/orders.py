@@ -34,6 +34,8 @@ from tablewright.plans.common import (
 from tablewright.session import fresh_path, stored
 
 MONEY = T.DecimalType(28, 2)
+# An order line's site: its cost centre's prefix, else its plant.
+SITE = "CASE WHEN cost_centre IS NOT NULL THEN substring(cost_centre, 1, 4) ELSE plant END"
 
 
 def latest_order_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,10 +310,7 @@ def repair_json_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profit_centre_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current line's site (cost centre prefix, else plant) and its profit centre."""
     lines = current_lines(spark, tables_dir)
-    site = F.when(
-        F.col("cost_centre").isNotNull(), F.substring("cost_centre", 1, 4)
-    ).otherwise(F.col("plant"))
-    out = joins.derived_key_lookup(lines, table(spark, tables_dir, "attribute_lookup"), site)
+    out = joins.derived_key_lookup(lines, table(spark, tables_dir, "attribute_lookup"), F.expr(SITE))
     return out.select("order_id", "line_no", "site", "profit_centre")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_tables(
-    spark: SparkSession,
-    tables_dir: str,
-    names: Iterable[str],
-    aliases: Mapping[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    """Several tables by name; an alias (matched ignoring case) picks another table."""
-    low = {k.lower(): v for k, v in (aliases or {}).items()}
-    return {n: read_table(spark, tables_dir, low.get(n.lower(), n)) for n in names}
+def resolve_inputs(
+    spark: SparkSession, names: Iterable[str], aliases: Mapping[str, str], default_schema: str
+) -> dict[str, str | None]:
+    """The catalog table behind each logical input name, or None where there is none.
+
+    A name's last part is the table. Its schema comes from ``aliases`` (name to
+    schema, matched ignoring case), else it is the default one; no other
+    schema is tried.
+    """
+    schemas = {name.lower(): schema for name, schema in aliases.items()}
+    found = {}
+    for name in names:
+        stored = f"{schemas.get(name.lower(), default_schema)}.{name.rsplit('.', 1)[-1]}".lower()
+        found[name] = stored if spark.catalog.tableExists(stored) else None
+    return found
+
+
+def input_sizes(
+    spark: SparkSession, names: Iterable[str], aliases: Mapping[str, str], default_schema: str
+) -> DataFrame:
+    """(input_name, stored_table, rows) per logical name; the last two are NULL for a missing table."""
+    parts = []
+    for name, stored in resolve_inputs(spark, names, aliases, default_schema).items():
+        source = spark.table(stored) if stored else spark.range(0)
+        count = F.count(F.lit(1)) if stored else F.max("id")
+        parts.append(source.agg(count.alias("rows")).select(
+            F.lit(name).alias("input_name"), F.lit(stored).cast("string").alias("stored_table"), "rows"
+        ))
+    return reduce(DataFrame.union, parts)
 
 
 def scan_current(df: DataFrame, flag_col: str = "state") -> DataFrame:
