@@ -136,13 +136,14 @@ def compact_files(
 ) -> int:
     """Rewrite a table of many small files as about ceil(bytes / target) files.
 
-    Rows are redistributed evenly by ``repartition`` so every output file is
-    close to the same size; Spark's ``maxRecordsPerFile`` is not needed.
+    Several files get an even share of the rows each, by a shuffle. A table
+    that fits one file is written as it is read, without one.
     Returns the number of output partitions.
     """
     total = folder_bytes(spark, source_path)
     n = max(1, math.ceil(total / target_file_bytes))
-    spark.read.parquet(source_path).repartition(n).write.mode("errorifexists").parquet(out_path)
+    rows = spark.read.parquet(source_path)
+    (rows.coalesce(1) if n == 1 else rows.repartition(n)).write.mode("errorifexists").parquet(out_path)
     return n
 
 
