@@ -3,19 +3,23 @@
 Markup says what many blocks are: menus, headers, footers, side bars, notices,
 adverts, forms, scripts and comments go, whether marked by tag, role, class or
 id. Blocks of an article stay. All other blocks are compared with those of the
-nearest page: the neighbour in URL order on the same host that shares the longer
-part of the path. Lines are aligned by longest common subsequence, and lines that
-both pages have are furniture of the site and go.
+nearest page: of the next pages in URL order on the same host with other content,
+one on either side, the one that shares the longer part of the path. Lines are
+aligned by longest common subsequence, and lines that both pages have are
+furniture of the site and go. Copies of a page say nothing about furniture, so
+they are passed over, however many there are.
 
 Article blocks are not compared, because two articles may well quote the same line.
 
 Odd input: NULL or empty pages, and pages without main text, give an empty text.
 A tag that breaks off at the end of a page is no text. Pages without a URL have no
-neighbour. Repeated rows are each extracted; other columns are ignored.
+neighbour. Repeated rows are each extracted, with the same text; other columns are
+ignored. Pages that differ in a few lines only are not copies.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
@@ -25,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.ranges import with_neighbours
+from tablewright.llm.components import stored
+from tablewright.llm.ranges import with_other_neighbours
 from tablewright.llm.url_rules import url_host, url_path
 
 SKIPPED = frozenset("script style template noscript iframe object svg canvas audio video head title nav footer aside form button select textarea menu dialog".split())
@@ -114,37 +119,57 @@ def _shared_path(a: str, b: str) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def main_text(page: dict, before: dict | None, after: dict | None) -> str:
+def nearest_page(page: dict, before: dict | None, after: dict | None) -> dict | None:
     near = [x for x in (before, after) if x and page["host"] and x["host"] == page["host"]]
-    blocks = page["blocks"]
+    return max(near, key=lambda x: _shared_path(page["path"], x["path"]), default=None)
+
+
+def main_text(blocks: list[tuple[bool, str]], nearest: dict | None) -> str:
     loose = [k for k, (inside, _) in enumerate(blocks) if not inside]
     gone: set[int] = set()
-    if near and loose:
-        nearest = max(near, key=lambda x: _shared_path(page["path"], x["path"]))
+    if nearest and loose:
         shared = shared_lines([blocks[k][1] for k in loose], [text for inside, text in nearest["blocks"] if not inside])
         gone = {loose[k] for k in shared}
     return " ".join(text for k, (_, text) in enumerate(blocks) if k not in gone)
 
 
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``html`` replaced by ``kind``, which names the host and the blocks."""
+    for batch in batches:
+        kinds = [hashlib.sha256(repr((host.as_py(), page_blocks(html.as_py()))).encode("utf-8", "replace")).hexdigest() for host, html in zip(batch.column("host"), batch.column("html"))]
+        yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(kinds, type=pa.string())], names=["place", "kind"])
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pages() -> Iterator[dict]:
+    def pages() -> Iterator[dict | None]:
         for batch in batches:
             for k in range(batch.num_rows):  # a page at a time, so that long ones don't add up
                 row = {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
-                yield row | {"blocks": page_blocks(row.pop("html")), "n": k}
+                yield row | {"blocks": page_blocks(row.pop("html"))}
         yield None
 
     names, done, size = ["id", "url", "text", "n_chars"], [], 0
-    before, page = None, None
+    before, page, copies = None, None, []  # copies: the rows that have the page's content
     for after in pages():
-        if page and page["role"] == 0:
-            text = main_text(page, before, after)
-            done.append((page["id"], page["url"], text, len(text)))
+        if page and after and (after["host"], after["blocks"]) == (page["host"], page["blocks"]):
+            copies.append({k: after[k] for k in ("id", "url", "host", "path", "role")})
+            continue
+        texts: dict[int, str] = {}
+        for copy in copies:
+            if copy["role"]:
+                continue
+            nearest = nearest_page(copy, before, after)
+            if id(nearest) not in texts:
+                texts[id(nearest)] = main_text(page["blocks"], nearest)
+            text = texts[id(nearest)]
+            done.append((copy["id"], copy["url"], text, len(text)))
             size += len(text)
-        if done and (size > 8 << 20 or after is None or len(done) == 10_000):
-            yield _batch(done, names)
-            done, size = [], 0
-        before, page = page, after
+            if size > 8 << 20 or len(done) == 10_000:
+                yield _batch(done, names)
+                done, size = [], 0
+        before, page, copies = page, after, [after]
+    if done:
+        yield _batch(done, names)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -154,11 +179,13 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Per page: id, url, main ``text`` and its length ``n_chars``. Pages are dealt out once, in URL order."""
+    html = F.coalesce(html_column, F.lit(""))
     url = F.col(url_column)
-    order = F.concat_ws("\x01", url_host(url), url_path(url), F.lpad(F.col(id_column).cast("string"), 20, "0"))
+    order = F.concat_ws("\x01", url_host(url), url_path(url), F.lpad(F.col(id_column).cast("string"), 20, "0"), F.xxhash64(html).cast("string"))
     rows = pages.select(
         order.alias("place"), F.col(id_column).cast("long").alias("id"), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"),
-        F.coalesce(html_column, F.lit("")).alias("html"),
+        html.alias("html"),
     )
-    dealt = with_neighbours(rows, "place", previous=True).drop("place")
+    kinds = stored(rows.select("place", "host", "html").mapInArrow(_contents, "place string, kind string"), "contents")
+    dealt = with_other_neighbours(rows, "place", kinds).drop("place")
     return dealt.mapInArrow(_extract, "id long, url string, text string, n_chars long").withColumnRenamed("id", id_column)

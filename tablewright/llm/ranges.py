@@ -73,3 +73,45 @@ def with_neighbours(rows: DataFrame, key: str, *ties: str, previous: bool = Fals
         .drop("goes", "range")
         .sortWithinPartitions("role", key, *ties)
     )
+
+
+def with_other_neighbours(rows: DataFrame, key: str, kinds: DataFrame) -> DataFrame:
+    """Deal out rows by ranges of ``key`` so that each run of rows of one kind meets the rows of another kind around it.
+
+    ``kinds`` has the key and the ``kind`` of every row; rows with equal keys are
+    of one kind. It is read three times. Adds ``role``: 0 for a row itself; -1 and 1
+    for the copies of the nearest row before a range that differs from its first
+    row, and of the nearest one after it that differs from its last row, however
+    many ranges a run fills. Rows arrive by role, then key.
+    """
+    bounds = range_bounds(kinds, key, shuffle_partitions(rows))
+    kinds = kinds.withColumn("range", range_of(F.col(key), bounds))
+    own = F.struct(F.col(key).alias("key"), "kind")
+    ends = kinds.groupBy("range").agg(F.min(own).alias("first"), F.max(own).alias("last"))
+    other = lambda end: F.when(F.col("kind") != F.col(end)["kind"], own)
+    found = kinds.join(F.broadcast(ends), "range").groupBy("range").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min(other("first")).alias("after_first"), F.max(other("last")).alias("before_last")
+    )
+    ranges = sorted(found.collect(), key=lambda r: r["range"])
+
+    copies: dict[str, list[tuple[int, int]]] = {}
+    for role, order, end, near, inner in ((1, ranges[::-1], "last", "first", "after_first"), (-1, ranges, "first", "last", "before_last")):
+        wanted = None
+        for beside, one in zip(order, order[1:]):
+            if beside[near]["kind"] != one[end]["kind"]:
+                wanted = beside[near]
+            elif beside[inner]:
+                wanted = beside[inner]
+            if wanted:
+                copies.setdefault(wanted["key"], []).append((one["range"], role))
+    kind = rows.schema[key].dataType.simpleString()
+    goes = rows.sparkSession.createDataFrame(list(copies.items()), f"`{key}` {kind}, copies array<struct<to: int, role: int>>")
+    itself = F.array(F.struct(range_of(F.col(key), bounds).cast("int").alias("to"), F.lit(0).alias("role")))
+    return (
+        rows.join(F.broadcast(goes), key, "left")
+        .withColumn("goes", F.explode(F.when(F.col("copies").isNull(), itself).otherwise(F.concat(itself, "copies"))))
+        .withColumn("role", F.col("goes.role"))
+        .repartitionById(len(bounds) + 1, F.col("goes.to"))
+        .drop("goes", "copies")
+        .sortWithinPartitions("role", key)
+    )

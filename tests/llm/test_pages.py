@@ -49,3 +49,14 @@ def test_main_text_without_furniture(spark):
     }
     found = extraction.extract_pages(spark.createDataFrame([(k, u, h) for k, (u, h) in enumerate(pages.items())], "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {0: "One & two Same line more", 1: "Loose text Same line", 2: "Site slogan", 3: ""}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda *lines: "<div>Site slogan</div>" + "".join(f"<div>{x}</div>" for x in lines)
+    first, second = page("First story", "More of it"), page("Second story")
+    rows = [(k, f"http://h/a?from={k}", first) for k in range(400)]  # fill several ranges
+    rows += [(400, "http://h/b", second), (400, "http://h/b", second), (401, "http://alone/", first), (402, "http://alone/?x", first)]
+    found = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    texts = {k: "First story More of it" for k in range(400)} | {400: "Second story"} | dict.fromkeys((401, 402), "Site slogan First story More of it")
+    assert all(r.text == texts[r.page_id] for r in found)
