@@ -31,7 +31,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tablewright.llm.words import mix, text_slices, words
 
-MASKS = ("111111", "1110111", "1111011", "11011011", "101100111")
+#: At least one fits into any item of ``MIN_WORDS`` or more words of which ``MIN_SHARE`` are equal, wherever the others are.
+MASKS = ("111111", "1110111", "1111011", "11011011", "101100111", "11101011", "11010111", "101001111")
 MIN_SHARE = 0.8
 MIN_WORDS = 8
 FULL_WORDS = 13

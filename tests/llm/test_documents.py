@@ -73,6 +73,14 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5, 6, 7] and kept.columns == make_documents(spark, docs).columns
 
 
+def test_masks_fit_wherever_words_are_replaced():
+    for count in range(decontamination.MIN_WORDS, 21):
+        places = [sum(1 << k + at for k, bit in enumerate(mask) if bit == "1") for mask in decontamination.MASKS for at in range(count - len(mask) + 1)]
+        for replaced in itertools.combinations(range(count), count // 5):
+            gaps = sum(1 << k for k in replaced)
+            assert any(not place & gaps for place in places), (count, replaced)
+
+
 def test_fingerprints_and_edited_texts(spark, texts):
     found = {r.doc_id: r for r in simhash.with_links(simhash.compare_neighbours(make_documents(spark, texts))).collect()}
     assert len(found) == len(texts)
