@@ -10,9 +10,11 @@ The documents are scanned once per block of benchmark items. A block holds
 about ``BLOCK_WORDS`` words, whatever the size of the benchmark, and is the
 only thing sent to every task; no document text is shuffled.
 
-Odd input: NULL and empty texts hold no passage. Items of fewer than
-``MIN_WORDS`` words say too little to count and are ignored. Repeated rows are
-each reported. Other columns of either table are ignored or kept as they are.
+Items of fewer than ``MIN_WORDS`` words are found where all their words follow
+each other in a document. They are reported, but no document is dropped for
+them, since so few words also meet by chance.
+
+Odd input: NULL and empty texts hold no passage. Repeated rows are each reported. Other columns of either table are ignored or kept as they are.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ class Seeds(NamedTuple):
     """One block of the benchmark: its words, and its seeds sorted by hash."""
 
     items: list
+    masks: tuple  # ``MASKS``, then one for each length of short items
     words: np.ndarray  # hashes of all words, item after item
     begin: np.ndarray  # where each item begins in ``words``, and the end
     hash: np.ndarray
@@ -53,9 +56,9 @@ class Seeds(NamedTuple):
     screen: np.ndarray  # by the leading bits of a hash: may it be there?
 
 
-def _masked(row: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _masked(masks: tuple, row: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask: the first words of its places inside one text, and their hashes."""
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         count = max(len(hashes) - len(mask) + 1, 0)
         total = np.full(count, number + 1, dtype=np.uint64)
         for k, bit in enumerate(mask):
@@ -66,29 +69,39 @@ def _masked(row: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield inside, mix(total[inside])
 
 
-def _seeds(items: list, texts: list) -> Seeds:
+def _seeds(items: list, texts: list, short: bool) -> Seeds:
     found = words(pa.array(texts, type=pa.string()))
     sizes = np.bincount(found.row, minlength=len(items))
     begin = np.r_[0, np.cumsum(sizes)]
-    at, hashes = (np.concatenate(x) for x in zip(*_masked(found.row, found.hash)))
-    enough = sizes[found.row[at]] >= MIN_WORDS
-    at, hashes = at[enough], hashes[enough]
+    lengths = np.unique(sizes[(sizes > 0) & (sizes < MIN_WORDS)]) if short else []
+    masks = (*MASKS, *("1" * int(n) for n in lengths))
+    seeds = []
+    for number, (at, hashes) in enumerate(_masked(masks, found.row, found.hash)):
+        size = sizes[found.row[at]]
+        fits = size >= MIN_WORDS if number < len(MASKS) else size == len(masks[number])
+        seeds.append((at[fits], hashes[fits]))
+    at, hashes = (np.concatenate(x) for x in zip(*seeds))
     order = np.argsort(hashes, kind="stable")
     at, hashes = at[order], hashes[order]
     bits = max(16, min(27, math.ceil(math.log2(64 * len(hashes) + 1))))
     screen = np.zeros(1 << bits, dtype=bool)
     screen[hashes >> _U(64 - bits)] = True
     item = found.row[at]
-    return Seeds(items, found.hash, begin, hashes, item, at - begin[item], screen)
+    return Seeds(items, masks, found.hash, begin, hashes, item, at - begin[item], screen)
 
 
 def _hits(seeds: Seeds, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Distinct hits as columns of: text, item, and the word where the item would begin."""
     rows, begins, items = [], [], []
     shift = _U(65 - len(seeds.screen).bit_length())
-    for at, own in _masked(row, hashes):
+    for number, (at, own) in enumerate(_masked(seeds.masks, row, hashes)):
         maybe = np.flatnonzero(seeds.screen[own >> shift])
         at, own = at[maybe], own[maybe]
+        if number >= len(MASKS):  # a short item may be very common: its first place in a text will do
+            order = np.lexsort((at, own, row[at]))
+            at, own = at[order], own[order]
+            new = np.r_[True, (np.diff(row[at]) != 0) | (own[1:] != own[:-1])][: len(at)]
+            at, own = at[new], own[new]
         left = np.searchsorted(seeds.hash, own, side="left")
         many = np.searchsorted(seeds.hash, own, side="right") - left
         seed = np.repeat(left - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -149,15 +162,15 @@ def _overlaps(seeds: Seeds, texts: pa.Array) -> dict[str, np.ndarray]:
     return {"row": row[keep], "item": item[keep], "start": np.maximum(place + start - first, 0)[keep], "words": (end - start)[keep], "equal": matched[keep]}
 
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_words: int) -> Iterator[Seeds]:
-    """The benchmark's seeds, block after block; a block is what every task gets."""
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_words: int, short: bool) -> Iterator[Seeds]:
+    """The benchmark's seeds, block after block; a block is what every task gets. ``short``: with short items."""
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_words))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         if rows:
-            yield _seeds([r["item"] for r in rows], [r["text"] for r in rows])
+            yield _seeds([r["item"] for r in rows], [r["text"] for r in rows], short)
 
 
 def find_overlaps(
@@ -182,7 +195,7 @@ def find_overlaps(
     )
     scanned = documents.select(id_column, text_column)
     results = []
-    for seeds in _blocks(benchmark, item_column, item_text_column, block_words):
+    for seeds in _blocks(benchmark, item_column, item_text_column, block_words, short=True):
         shared = spark.sparkContext.broadcast(seeds)
 
         def scan(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -207,9 +220,9 @@ def drop_contaminated(
     item_text_column: str = "text",
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """The documents without a benchmark passage, all columns unchanged."""
+    """The documents without a passage of a benchmark item of ``MIN_WORDS`` or more words, all columns unchanged."""
     kept = documents
-    for seeds in _blocks(benchmark, item_column, item_text_column, block_words):
+    for seeds in _blocks(benchmark, item_column, item_text_column, block_words, short=False):
         shared = documents.sparkSession.sparkContext.broadcast(seeds)
 
         def clean(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

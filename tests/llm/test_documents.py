@@ -73,6 +73,14 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5, 6, 7] and kept.columns == make_documents(spark, docs).columns
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    docs = ["so who wrote the first long novel ever", "who wrote the first short novel ever", "yes and yes", "who wrote", None]
+    benchmark = spark.createDataFrame([(0, "Who wrote the first long novel ever"), (1, "yes"), (2, ""), (3, "who wrote")], "item_id long, text string")
+    found = decontamination.find_overlaps(make_documents(spark, docs), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.n_words, r.n_equal) for r in found) == [(0, 0, 1, 7, 7), (0, 3, 1, 2, 2), (1, 3, 0, 2, 2), (2, 1, 0, 1, 1), (3, 3, 0, 2, 2)]
+    assert decontamination.drop_contaminated(make_documents(spark, docs), benchmark).count() == len(docs)
+
+
 def test_masks_fit_wherever_words_are_replaced():
     for count in range(decontamination.MIN_WORDS, 21):
         places = [sum(1 << k + at for k, bit in enumerate(mask) if bit == "1") for mask in decontamination.MASKS for at in range(count - len(mask) + 1)]
