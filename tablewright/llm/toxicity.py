@@ -2,18 +2,20 @@
 
 A lexicon is learned from half of the labelled texts: words, and beginnings of
 words, that occur in toxic texts far more often than chance allows. The other
-half trains the trees on what the lexicon finds and on how a text is written;
-a part of it calibrates the trees' output by isotonic regression, so a score
-is the share of toxic texts among those that score alike.
+half trains the trees on what the lexicon finds and on how a text is written.
+Isotonic regression calibrates their output, so a score is the share of toxic
+texts among those that score alike. It learns from each quarter of that half as
+seen by trees trained on the other three, never from rows its trees have seen.
 
 Odd input: NULL and empty texts have features of 0 and are scored like any
 other. Labelled ids without a document and NULL labels are ignored. Without
-labels of both kinds every text scores the share of toxic labels (0 without
-labels). Repeated rows score alike; columns other than id and text are ignored.
+labels of both kinds in two quarters at least, every text scores the share of
+toxic labels (0 without labels). Repeated rows score alike; columns other than id and text are ignored.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -162,17 +164,18 @@ def score(
     labelled = texts.join(F.broadcast(marks), "id")
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(8))
     lexicon = learn_lexicon(labelled.where(part < 4))
-    rows = _featured(labelled.where(part >= 4).select("id", "toxic", "text"), lexicon).cache()
-    known = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(known) < 2:
+    # few rows, read by hundreds of short jobs: in few partitions, however many the documents have
+    rows = _featured(labelled.where(part >= 4).select("id", "toxic", "text"), lexicon).repartition(4).cache()
+    known = [r["toxic"] for r in rows.select(part.alias("part"), "toxic").distinct().collect()]
+    if min(known.count(0.0), known.count(1.0)) < 2:
         rows.unpersist()
         overall = marks.agg(F.avg("toxic")).first()[0] or 0.0
         return texts.select(F.col("id").alias(id_column), F.lit(float(overall)).alias("score"))
-    trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=20, stepSize=0.2, minInstancesPerNode=5, seed=5).fit(rows.where(part < 7))
-    raised = lambda df: trees.transform(df).withColumn("raised", vector_to_array("probability")[1])
-    # calibrate on rows that the trees have not seen; with few rows, on all of them
-    unseen = rows.where(part == 7) if sum(known.values()) >= 2000 else rows
-    scale = IsotonicRegression(featuresCol="raised", labelCol="toxic", predictionCol="score").fit(raised(unseen).select("raised", "toxic"))
+    learner = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=20, stepSize=0.2, minInstancesPerNode=5, seed=5)
+    raised = lambda trees, df: trees.transform(df).withColumn("raised", vector_to_array("probability")[1])
+    unseen = [raised(learner.fit(rows.where(part != k)), rows.where(part == k)).select("raised", "toxic") for k in range(4, 8)]
+    scale = IsotonicRegression(featuresCol="raised", labelCol="toxic", predictionCol="score").fit(functools.reduce(DataFrame.union, unseen))
+    trees = learner.fit(rows)
     rows.unpersist()
-    scored = scale.transform(raised(_featured(texts, lexicon)).select("id", "raised"))
+    scored = scale.transform(raised(trees, _featured(texts, lexicon)).select("id", "raised"))
     return scored.select(F.col("id").alias(id_column), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))

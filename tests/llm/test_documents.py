@@ -125,6 +125,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.score(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_scores_of_few_labels_are_calibrated_on_unseen_texts(spark):
+    rng = random.Random(10)
+    rows = [(k, sentence(rng, 30), int(rng.random() < 0.3)) for k in range(1200)]  # nothing to learn from: labels are drawn by lot
+    docs = spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, y) for k, _, y in rows[:600]], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
+    assert np.mean([abs(found[k] - 0.3) for k in range(600, 1200)]) < 0.08
+
+
 def test_personal_data_is_found_and_replaced(spark):
     texts = ["é mail a.b@x.org, or +1 (212) 555-0100.", "ip 10.0.0.1 and 10.0.0.999", "card 4111 1111 1111 1111 not 4111 1111 1111 1112", None, "", "version 2.0 of 2024-01-05"]
     docs = make_documents(spark, texts)
