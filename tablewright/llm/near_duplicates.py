@@ -254,8 +254,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group, the one with the smallest id; all columns unchanged."""
-    gone = near_duplicate_groups(documents, id_column, text_column).where(~F.col("kept")).select(id_column).distinct()
-    gone = stored(gone, "gone")
-    doubtful = may_be_in(documents, gone, id_column).join(gone, id_column, "left_anti").select(documents.columns)
-    return may_be_in(documents, gone, id_column, inside=False).union(doubtful)
+    """One row of each group, the one with the smallest id; all columns unchanged.
+
+    Rows are told apart by a number of their own, so an id may be NULL, repeated
+    or shared by different texts. A row with a NULL id stays only if its group has no other.
+    """
+    number = "number_of_row"
+    numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered, number, text_column).select(number, "component_id")
+    members = stored(groups.join(numbered.select(number, F.col(id_column).alias("id")), number), "grouped_rows")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", number))[number].alias(number))
+    gone = stored(members.select(number).join(first.select(number), number, "left_anti"), "gone")
+    doubtful = may_be_in(numbered, gone, number).join(gone, number, "left_anti").select(documents.columns)
+    return may_be_in(numbered, gone, number, inside=False).select(documents.columns).union(doubtful)

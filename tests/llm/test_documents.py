@@ -51,6 +51,17 @@ def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch, chunk):
     assert [r.kept for r in found] == [g == k for k, g in enumerate(group)]
 
 
+def test_dropping_copies_with_repeated_and_missing_ids(spark):
+    rng = random.Random(9)
+    one, two, three, four = (sentence(rng, 40) for _ in range(4))
+    rows = [(7, one), (3, one), (3, one), (3, two), (None, three), (None, three), (None, four), (5, four), (None, None), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    expected = [(3, one), (3, two), (None, three), (5, four), (None, None), (6, None), (6, None)]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, expected))
+
+
 def test_signature_bins_agree_as_often_as_sets():
     a, b = np.arange(1000), np.arange(100, 1100)  # 900 of 1,100 shared
     hashed = [np.sort(near_duplicates.mix(x.astype(np.uint64)) >> np.uint64(12)) for x in (a, b)]
