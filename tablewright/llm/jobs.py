@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, extraction, language, near_duplicates, packing, personal_data, simhash, toxicity, url_rules, warc
+from tablewright.llm import decontamination, extraction, language, lexical_search, near_duplicates, packing, personal_data, simhash, toxicity, url_rules, warc
 from tablewright.session import fresh_path
 
 
@@ -97,3 +97,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(table(spark, tables_dir, "pages"), whole)
     warc.split_members(spark, whole, split)
     return warc.read_records(spark, split)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    index = lexical_search.build_index(table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, table(spark, tables_dir, "benchmark"))

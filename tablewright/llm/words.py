@@ -1,12 +1,13 @@
 """Words of a batch of texts as numpy arrays, for operators that scan every word.
 
-A word is a run of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return. Its hash ignores the case of A-Z. All texts of a
+A word is a run of bytes other than the separators: blank, tab, line feed,
+vertical tab, form feed and carriage return, unless others are given. Its hash ignores the case of A-Z. All texts of a
 batch are hashed together: a polynomial over the bytes, summed per word.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -92,9 +93,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
+@functools.cache
+def _codes_without(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    solid = np.ones(256, dtype=bool)
+    solid[list(separators)] = False
+    return solid, np.where(solid, np.where(_SOLID, _CODES, _U(1)), _U(0))
+
+
+def words(texts: pa.Array, separators: bytes = SPACES) -> Words:
     data, offsets = utf8(texts)
-    solid = _SOLID[data]
+    bytes_in_words, codes = _codes_without(separators)
+    solid = bytes_in_words[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     begins = offsets[:-1][offsets[:-1] < len(data)]
@@ -103,7 +112,7 @@ def words(texts: pa.Array) -> Words:
     if not len(start):
         return Words(start, start, np.zeros(0, dtype=np.uint64), data, offsets)
     powers, inverses = _power_tables(len(data))
-    hashes = np.add.reduceat(_CODES[data] * powers[: len(data)], start) * inverses[start]
+    hashes = np.add.reduceat(codes[data] * powers[: len(data)], start) * inverses[start]
     return Words(np.searchsorted(offsets, start, side="right") - 1, start, hashes, data, offsets)
 
 
