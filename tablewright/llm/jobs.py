@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, extraction, language, lexical_search, near_duplicates, packing, personal_data, simhash, toxicity, url_rules, warc
+from tablewright.llm import decontamination, extraction, language, language_model, lexical_search, near_duplicates, packing, personal_data, simhash, toxicity, url_rules, warc
 from tablewright.session import fresh_path
 
 
@@ -16,9 +16,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def held_out(id_column: str = "doc_id") -> Column:
-    """A repeatable fifth of the ids, never learned from."""
-    return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(5)) == 0
+def held_out(id_column: str = "doc_id", parts: int = 5, part: int = 0) -> Column:
+    """A repeatable part of the ids, a fifth unless told otherwise, never learned from."""
+    return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(parts)) == part
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +103,12 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by weighted words."""
     index = lexical_search.build_index(table(spark, tables_dir, "documents"))
     return lexical_search.search(index, table(spark, tables_dir, "benchmark"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them."""
+    documents = table(spark, tables_dir, "documents")
+    held = held_out(parts=7, part=2)
+    model, vocabulary = language_model.train(documents.where(~held))
+    scored = language_model.score(documents, model, vocabulary)
+    return scored.withColumns({"held_out": held, "train_tokens": F.lit(model.tokens).cast("long")})

@@ -116,6 +116,16 @@ def words(texts: pa.Array, separators: bytes = SPACES) -> Words:
     return Words(np.searchsorted(offsets, start, side="right") - 1, start, hashes, data, offsets)
 
 
+def word_ends(found: Words) -> np.ndarray:
+    """Where each word ends in ``data``; for words between the usual separators."""
+    solid = _SOLID[found.data]
+    last = solid.copy()
+    last[:-1] &= ~solid[1:]
+    stops = found.offsets[1:][found.offsets[1:] > 0] - 1
+    last[stops] = solid[stops]
+    return np.flatnonzero(last) + 1
+
+
 def bare_hashes(found: Words) -> np.ndarray:
     """Word hashes without the one ASCII mark that a word may end with, such as a comma."""
     ends = np.minimum(np.r_[found.start[1:], len(found.data)], found.offsets[found.row + 1]) - 1
