@@ -7,18 +7,20 @@ nearest page: of the next pages in URL order on the same host with other content
 one on either side, the one that shares the longer part of the path. Lines are
 aligned by longest common subsequence, and lines that both pages have are
 furniture of the site and go. Copies of a page say nothing about furniture, so
-they are passed over, however many there are.
+they are passed over, however many there are. On a page without an article, a
+neighbour that shares most of its text is a near copy and is passed over too.
 
 Article blocks are not compared, because two articles may well quote the same line.
 
 Odd input: NULL or empty pages, and pages without main text, give an empty text.
 A tag that breaks off at the end of a page is no text. Pages without a URL have no
 neighbour. Repeated rows are each extracted, with the same text; other columns are
-ignored. Pages that differ in a few lines only are not copies.
+ignored.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -37,13 +39,26 @@ SKIPPED = frozenset("script style template noscript iframe object svg canvas aud
 BLOCKS = frozenset("address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
-#: Words of a class, an id or a role that mark what is not main text.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
-    r"legal|login|masthead|menu|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|promoted|promotion|related|replies|search|share|sharing|"
-    r"sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+#: What names a part of a page that is not main text, in a class, an id or a role.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer "
+    "legal login masthead menu nav navbar navigation newsletter notice pager pagination popup promo promoted promotion related replies search share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What such a part may be called after, as in ``share-buttons``, and what makes a name a state of something else, as in ``has-sidebar``.
+HOLDERS = frozenset("area bar block box buttons container content form inner item items link links list panel section slot thread unit wrap wrapper".split())
+STATES = frozenset("has no with without".split())
+#: Share of a page's characters from which on a neighbour is a near copy.
+NEAR_COPY = 0.8
+
+
+@functools.lru_cache(4096)
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role is that of furniture: ``site-footer`` is, ``share-price`` is not."""
+    parts = [x for x in re.split(r"[_\W\d]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if x]
+    while len(parts) > 1 and parts[-1] in HOLDERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in FURNITURE and parts[0] not in STATES
 
 
 class _Blocks(HTMLParser):
@@ -52,6 +67,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, skipped, inside an article
+        self.reasons: list[tuple[str, bool]] = [("", False)]  # for each open tag, whether it is furniture itself
         self.found: list[tuple[bool, str]] = []
         self.parts: list[str] = []
 
@@ -66,9 +82,12 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, skipped, inside = self.open[-1]
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        marks = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
         hidden = any(k == "hidden" for k, _ in attrs)
-        furniture = tag in SKIPPED or (tag == "header" and not inside) or hidden or (tag not in ("html", "body") and tag not in MAIN and bool(marks) and bool(FURNITURE.search(marks)))
+        furniture = tag in SKIPPED or (tag == "header" and not inside) or hidden or (tag not in ("html", "body", *MAIN) and any(map(names_furniture, marks)))
+        if tag in MAIN and skipped and not inside:  # a form may hold the whole page
+            skipped = any(own for name, own in self.reasons if name != "form")
+        self.reasons.append((tag, furniture))
         self.open.append((tag, skipped or furniture, inside or tag in MAIN))
 
     def handle_endtag(self, tag: str) -> None:
@@ -76,7 +95,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                del self.open[k:], self.reasons[k:]
                 break
 
     def handle_data(self, data: str) -> None:
@@ -97,21 +116,36 @@ def page_blocks(html: str) -> list[tuple[bool, str]]:
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
-    """Places in ``own`` of a longest common subsequence with ``other``."""
-    codes = {line: k for k, line in enumerate(dict.fromkeys(own))}
-    a, b = np.array([codes[x] for x in own]), np.array([codes.get(x, -1) for x in other])
-    common = np.zeros((len(a) + 1, len(b) + 1), dtype=np.int32)
-    for i in range(len(a)):
-        common[i + 1, 1:] = np.maximum.accumulate(np.maximum(common[i, 1:], common[i, :-1] + (b == a[i])))
-    found, i, j = set(), len(a), len(b)
-    while i and j:
-        if common[i, j] == common[i - 1, j]:
-            i -= 1
-        elif common[i, j] == common[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found.add(i)
+    """Places in ``own`` of a longest common subsequence with ``other``.
+
+    A row of the usual table is one number with a bit per line of ``own``, 0 where the common length
+    grows. Only every so many rows are kept, and those between are worked out again on the way back.
+    """
+    places: dict[str, int] = {}
+    for k, line in enumerate(own):
+        places[line] = places.get(line, 0) | 1 << k
+    every, full = 1 + int(len(other) ** 0.5), (1 << len(own)) - 1
+
+    def rows(row: int, lines: list[str]) -> Iterator[int]:
+        yield row
+        for line in lines:
+            met = row & places.get(line, 0)
+            row = (row + met | row - met) & full
+            yield row
+
+    kept = [row for k, row in enumerate(rows(full, other)) if k % every == 0]
+    found, j = set(), len(own)
+    for low in reversed(range(0, len(other), every)):
+        part = list(rows(kept[low // every], other[low : low + every]))
+        while len(part) > 1 and j:
+            if part[-1] >> (j - 1) & 1:
+                j -= 1
+            elif not part[-2] >> (j - 1) & 1:
+                part.pop()
+            else:
+                part.pop()
+                j -= 1
+                found.add(j)
     return found
 
 
@@ -119,17 +153,22 @@ def _shared_path(a: str, b: str) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def nearest_page(page: dict, before: dict | None, after: dict | None) -> dict | None:
+def near_pages(page: dict, before: dict | None, after: dict | None) -> list[dict]:
+    """The neighbours on the same host, the one with the longer common path first."""
     near = [x for x in (before, after) if x and page["host"] and x["host"] == page["host"]]
-    return max(near, key=lambda x: _shared_path(page["path"], x["path"]), default=None)
+    return sorted(near, key=lambda x: -_shared_path(page["path"], x["path"]))
 
 
-def main_text(blocks: list[tuple[bool, str]], nearest: dict | None) -> str:
+def main_text(blocks: list[tuple[bool, str]], near: list[dict]) -> str:
+    """The text without the lines outside articles that the nearest page has too."""
     loose = [k for k, (inside, _) in enumerate(blocks) if not inside]
+    size = lambda places: sum(len(blocks[k][1]) for k in places)
     gone: set[int] = set()
-    if nearest and loose:
-        shared = shared_lines([blocks[k][1] for k in loose], [text for inside, text in nearest["blocks"] if not inside])
-        gone = {loose[k] for k in shared}
+    for page in near if loose else []:
+        shared = shared_lines([blocks[k][1] for k in loose], [text for inside, text in page["blocks"] if not inside])
+        if len(loose) < len(blocks) or size(loose[k] for k in shared) < NEAR_COPY * size(loose):
+            gone = {loose[k] for k in shared}
+            break
     return " ".join(text for k, (_, text) in enumerate(blocks) if k not in gone)
 
 
@@ -154,14 +193,15 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if page and after and (after["host"], after["blocks"]) == (page["host"], page["blocks"]):
             copies.append({k: after[k] for k in ("id", "url", "host", "path", "role")})
             continue
-        texts: dict[int, str] = {}
+        texts: dict[tuple[int, ...], str] = {}
         for copy in copies:
             if copy["role"]:
                 continue
-            nearest = nearest_page(copy, before, after)
-            if id(nearest) not in texts:
-                texts[id(nearest)] = main_text(page["blocks"], nearest)
-            text = texts[id(nearest)]
+            near = near_pages(copy, before, after)
+            order = tuple(map(id, near))
+            if order not in texts:
+                texts[order] = main_text(page["blocks"], near)
+            text = texts[order]
             done.append((copy["id"], copy["url"], text, len(text)))
             size += len(text)
             if size > 8 << 20 or len(done) == 10_000:

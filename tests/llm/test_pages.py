@@ -1,6 +1,8 @@
 """Operators on web pages. All pages are made up."""
 
 import hashlib
+import itertools
+import random
 
 from tablewright.llm import extraction, url_rules, warc
 
@@ -60,3 +62,34 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert len(found) == len(rows)
     texts = {k: "First story More of it" for k in range(400)} | {400: "Second story"} | dict.fromkeys((401, 402), "Site slogan First story More of it")
     assert all(r.text == texts[r.page_id] for r in found)
+
+
+def test_names_and_forms_around_an_article(spark):
+    article = "<article><h1>Rates</h1><p class='share-price'>42</p><p id=legal-history>Old laws</p><ul class='social share-buttons'><li>Post</ul></article>"
+    bodies = [f"<div class='layout has-sidebar'>{article}</div>", f"<div class=no-sidebar>{article}</div>", f"<form>{article}</form>", f"<div id=siteFooter>{article}</div>"]
+    rows = [(k, None, f"<body>{b}<div class='site-footer'>end</div></body>") for k, b in enumerate(bodies)]
+    found = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["Rates 42 Old laws"] * 3 + [""]
+
+
+def test_near_copies_without_an_article_keep_their_text(spark):
+    story = "".join(f"<p>Sentence {k} of the story</p>" for k in range(20))
+    pages = ["<p>Slogan</p>" + story + "<p>Seen 7 times</p>", "<p>Slogan</p>" + story + "<p>Seen 8 times</p>", "<p>Slogan</p><p>Another story</p>"]
+    rows = [(k, f"http://h/{k}", p) for k, p in enumerate(pages)]
+    found = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [len(r.text) for r in found] == [len(" ".join(["Slogan", *(f"Sentence {k} of the story" for k in range(20)), "Seen 7 times"])), len(found[0].text) - 7, 13]
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(6)
+    for _ in range(300):
+        own, other = ([rng.choice("abcd") for _ in range(rng.randrange(14))] for _ in range(2))
+        table = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
+        for i, j in itertools.product(range(len(own)), range(len(other))):
+            table[i + 1][j + 1] = table[i][j] + 1 if own[i] == other[j] else max(table[i][j + 1], table[i + 1][j])
+        shared = sorted(extraction.shared_lines(own, other))
+        assert len(shared) == table[-1][-1]
+        rest = iter(other)
+        assert all(own[k] in rest for k in shared)
+    lines = [str(k % 9000) for k in range(40_000)]
+    assert len(extraction.shared_lines(lines, lines[::2] + lines)) == 40_000
