@@ -262,8 +262,9 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     number = "number_of_row"
     numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered")
     groups = near_duplicate_groups(numbered, number, text_column).select(number, "component_id")
-    members = stored(groups.join(numbered.select(number, F.col(id_column).alias("id")), number), "grouped_rows")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", number))[number].alias(number))
-    gone = stored(members.select(number).join(first.select(number), number, "left_anti"), "gone")
-    doubtful = may_be_in(numbered, gone, number).join(gone, number, "left_anti").select(documents.columns)
-    return may_be_in(numbered, gone, number, inside=False).select(documents.columns).union(doubtful)
+    linked = stored(groups.where(F.col(number) != F.col("component_id")), "linked")
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    ids = numbered.select(number, F.col(id_column).alias("id"))
+    first = members.join(ids, number).groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", number))[number].alias(number))
+    gone = members.select(number).join(first.select(number), number, "left_anti")
+    return numbered.join(stored(gone, "gone"), number, "left_anti").select(documents.columns)

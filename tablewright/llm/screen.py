@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 BITS = 1 << 26  # 8 MB, at any number of ids
 
 
-def may_be_in(rows: DataFrame, ids: DataFrame, id_column: str, inside: bool = True) -> DataFrame:
-    """The rows whose id may be among ``ids`` (one column), or with ``inside`` false, those whose id can't be."""
+def may_be_in(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id may be among ``ids`` (one column)."""
     place = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(BITS))
     (name,) = ids.columns
     bits = ids.select(place(name).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
@@ -31,6 +31,6 @@ def may_be_in(rows: DataFrame, ids: DataFrame, id_column: str, inside: bool = Tr
         for batch in batches:
             at = batch.column(batch.num_columns - 1).to_numpy()
             found = (shared.value[at >> 6] >> (at & 63)) & 1 == 1
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found == inside))
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found))
 
     return rows.withColumn("place of the id", place(id_column)).mapInArrow(screen, rows.schema)
