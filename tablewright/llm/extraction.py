@@ -26,7 +26,6 @@ import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
