@@ -70,10 +70,13 @@ def _is_json_object(text: Column) -> Column:
     """Text that is exactly one JSON object; field names may repeat.
 
     The parser alone ignores what follows an object. As the only item of a
-    list, an object with text after it breaks the list.
+    list, an object with text after it breaks the list, unless that text
+    closes the list itself; as the only field of an object it then breaks that.
     """
     items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return text.rlike(r"^\s*\{") & F.coalesce((F.size(items) == 1) & items[0].isNotNull(), F.lit(False))
+    field = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "map<string,string>")
+    alone = F.coalesce((F.size(items) == 1) & items[0].isNotNull(), F.lit(False))
+    return text.rlike(r"^\s*\{") & alone & (~text.rlike(r"\}\s*\]") | F.coalesce(F.size(field) == 1, F.lit(False)))
 
 
 def parse_json_repaired(c: Column | str, schema: T.StructType) -> Column:

@@ -281,17 +281,17 @@ def ordered_index(df: DataFrame, order_by: Sequence[Column], out: str, start: in
     )
 
 
-def with_even_ranges(df: DataFrame, number: Column, out: str, like: DataFrame | None = None) -> DataFrame:
+def with_even_ranges(df: DataFrame, number: Column, out: str, like: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``out``, the range that ``number`` falls in: never decreasing with it, NULLs in range 0.
 
-    Approximate quantiles cut the numbers into one range per shuffle
-    partition, so no range holds much more than its share of the rows, however
+    Approximate quantiles cut the numbers into ``ranges``, one per shuffle
+    partition unless given, so no range holds much more than its share of the rows, however
     large a key is or however busy a day. Only rows with equal numbers can't
     be parted. The quantiles come from ``like`` if given, a table with similar
     numbers that is cheaper to read; they decide how even the ranges are, not
     the results.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     as_double = F.coalesce(number.cast("double"), F.lit(float("-inf")))
     seen = (df if like is None else like).select(as_double.alias("__number"))
     cuts = seen.approxQuantile("__number", [i / ranges for i in range(1, ranges)], min(0.001, 0.25 / ranges))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators import history as h
+from tablewright.operators.windows import with_even_ranges
 from tablewright.plans.common import table
 from tablewright.session import fresh_path
+from tablewright.sources.readers import deliver_changes
 from tablewright.sources.sinks import write_run_snapshot
 from tablewright.sources.tables import scan_current
 
@@ -107,12 +109,10 @@ def write_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 history of customer profiles from the change feed."""
-    from tablewright.operators.windows import day_bucket
-
-    changes = table(spark, tables_dir, "profile_changes")
+    changes = with_even_ranges(table(spark, tables_dir, "profile_changes"), F.col("change_time"), "time_range")
     return h.scd2_from_changes(
         changes, ["customer_id"], ["customer_name", "city", "country"], "change_time", "change_id",
-        bucket=day_bucket(F.col("change_time")),
+        bucket=F.col("time_range"),
     )
 
 
@@ -230,3 +230,15 @@ def customer_records_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("change_feed").alias("record_source"),
     )
     return extract.unionByName(changes, allowMissingColumns=True)
+
+
+def deliver_unread_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of the customer dimension as two consumers read them: one every month, one every third."""
+    snaps, root = table(spark, tables_dir, "dim_snapshots"), fresh_path(spark, "dim_readers")
+    columns = ["market", "customer_id", "customer_name", "city", "country", "tier"]
+    dates = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    for n, day in enumerate(dates, 1):
+        for consumer in ("monthly", "quarterly") if n % 3 == 0 else ("monthly",):
+            for _attempt in range(2):  # the second one finds nothing unread
+                deliver_changes(snaps, "snapshot_date", day, columns, consumer, root)
+    return spark.read.parquet(f"{root}/delivered").select("consumer", "snapshot_date", "change", *columns)

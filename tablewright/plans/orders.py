@@ -19,7 +19,7 @@ from tablewright.functions.columns import (
     sha256_text,
     utc_date,
 )
-from tablewright.operators import joins, versions
+from tablewright.operators import daily_profile, joins, versions
 from tablewright.operators import quality as q
 from tablewright.operators.shaping import load_window, stamp_audit
 from tablewright.operators.skew import heavy_key_plan, salted_join
@@ -404,3 +404,15 @@ def market_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     create_table_if_absent(spark, name, totals.schema, fresh_path(spark, name))
     insert_into(totals, name, overwrite=True)
     return spark.sql(f"SELECT * FROM {name}")
+
+
+def profile_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order feed's column profile after each day of landed rows, from stored daily statistics."""
+    feed, path = table(spark, tables_dir, "order_feed"), fresh_path(spark, "order_statistics")
+    last = feed.select(F.timestamp_seconds(F.floor(F.unix_timestamp(F.max("ingested_at")) / 86400) * 86400)).first()[0]
+    if last is None:
+        return daily_profile.profiles_by_day(daily_profile.daily_statistics(feed.withColumn("landed_day", utc_date("ingested_at")), "landed_day"), "landed_day")
+    # the earlier days at once, then the last one by itself, as a daily run would
+    for rows in (feed.filter(F.col("ingested_at") < F.lit(last)), feed.filter(F.col("ingested_at") >= F.lit(last))):
+        daily_profile.add_days(rows.withColumn("landed_day", utc_date("ingested_at")), "landed_day", path)
+    return daily_profile.profiles_by_day(spark.read.parquet(path), "landed_day")

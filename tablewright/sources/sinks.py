@@ -7,13 +7,15 @@ written to a new location, which then becomes the table.
 
 from __future__ import annotations
 
-import math
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.windows import ordered_index, with_even_ranges
+
 WRITE_MODES = ("overwrite", "append", "errorifexists", "ignore")
 
 
@@ -116,16 +118,10 @@ def write_run_snapshot(
     )
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the data files under a folder, from the file listing."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .filter(~F.col("path").rlike(r"/[._][^/]*$"))
-        .agg(F.sum("length"))
-    )
-    return int(listing.first()[0] or 0)
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The data files under a folder and their sizes, from the file listing."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return {r["path"]: r["length"] for r in listing.select("path", "length").collect() if r["path"].rsplit("/", 1)[1][0] not in "._"}
 
 
 def compact_files(
@@ -133,18 +129,47 @@ def compact_files(
     source_path: str,
     out_path: str,
     target_file_bytes: int = 128 * 1024 * 1024,
-) -> int:
-    """Rewrite a table of many small files as about ceil(bytes / target) files.
-
-    Several files get an even share of the rows each, by a shuffle. A table
-    that fits one file is written as it is read, without one.
-    Returns the number of output partitions.
+) -> list[str]:
+    """Merge a table's small files into files of about the target size at a new location.
+
+    Files of at least half the target size are large enough and stay as they
+    are. Spark packs the others into scan partitions of the target size, whole
+    files each, and every partition is written as one file without a shuffle.
+    Returns the files and folders that hold the table from now on; read them
+    with ``basePath`` set to ``source_path`` if large files lie in partition folders.
     """
-    total = folder_bytes(spark, source_path)
-    n = max(1, math.ceil(total / target_file_bytes))
-    rows = spark.read.parquet(source_path)
-    (rows.coalesce(1) if n == 1 else rows.repartition(n)).write.mode("errorifexists").parquet(out_path)
-    return n
+    sizes = data_files(spark, source_path)
+    large = [path for path, size in sizes.items() if 2 * size >= target_file_bytes]
+    small = [path for path in sizes if path not in set(large)]
+    if not small and sizes:
+        return large
+    packing = spark.newSession()
+    for key, value in {"maxPartitionBytes": target_file_bytes, "openCostInBytes": 0, "minPartitionNum": 1}.items():
+        packing.conf.set(f"spark.sql.files.{key}", str(value))
+    rows = packing.read.option("basePath", source_path).parquet(*(small if large else [source_path]))
+    rows.write.mode("errorifexists").parquet(out_path)
+    return [out_path, *large]
+
+
+def cluster_by_curve(df: DataFrame, out_path: str, columns: Sequence[Column], files: int, levels: int = 5) -> None:
+    """Rewrite so that a filter on any one of the columns opens few files.
+
+    Each column is cut into ``2 ** levels`` ranges of about equal row counts.
+    The bits of a row's range numbers, taken in turn, are its place on a
+    Z-order curve, and each file holds a stretch of that curve.
+    """
+    staged, names = df, [f"__z{i}" for i in range(len(columns))]
+    numbers = [c.cast("double") for c in columns]
+    for name, number in zip(names, numbers):
+        staged = with_even_ranges(staged, number, name, ranges=2**levels)
+    bits = [
+        F.shiftleft(F.shiftright(name, level).bitwiseAND(1).cast("long"), level * len(names) + len(names) - 1 - i)
+        for i, name in enumerate(names)
+        for level in range(levels)
+    ]
+    order = [functools.reduce(Column.bitwiseOR, bits).alias("__place"), *[n.alias(f"__v{i}") for i, n in enumerate(numbers)]]
+    keys = ["__place", *[f"__v{i}" for i in range(len(numbers))]]  # values part places that hold many rows
+    staged.select(*df.columns, *order).repartitionByRange(files, *keys).sortWithinPartitions(*keys).drop(*keys).write.mode("errorifexists").parquet(out_path)
 
 
 def cluster_rewrite(
@@ -188,8 +213,6 @@ def csv_report_lines(df: DataFrame, order_by: Sequence[Column], na: str = "NA")
             c = c.cast("string")
         return F.coalesce(F.replace(c, F.lit(","), F.lit(" ")), F.lit(na))
 
-    from tablewright.operators.windows import ordered_index
-
     body = df.select(
         *order_by_aliases(order_by),
         F.concat_ws(",", *[text(f) for f in df.schema.fields]).alias("line"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import history as h
@@ -121,37 +123,44 @@ def test_applying_a_snapshot_twice_changes_nothing(spark, sf001):
     assert {r["action"] for r in labels.collect()} == {"NO ACTION"}
 
 
-def test_change_feed_by_day_ranges_equals_plain_windows(spark):
-    # Made-up change feed: one customer with many changes over many days, repeats, ties and NULLs.
+def versions_by_loop(changes):
+    """Versions of one customer's changes (id, time, value), taken one after the other."""
+    found = []
+    for _, time, value in sorted(set(changes), key=lambda c: (c[1], c[0])):
+        if not found or (time > found[-1][1] and value != found[-1][0]):
+            found.append((value, time))
+    ends = [*(t for _, t in found[1:]), None]
+    return [(value, "N" if end else "Y", time, end) for (value, time), end in zip(found, ends)]
+
+
+@pytest.mark.parametrize("bucket", [None, "day", "second"])
+def test_versions_equal_a_loop_over_the_changes(spark, bucket):
+    # Made-up change feed: many changes share a time, some alter nothing, and one customer has a busy day.
+    rng = random.Random(11)
     base = dt.datetime(2026, 1, 1)
-    names = ["a", "b", "b", None, "c", "c", "a", None, None, "d"]
     rows = []
-    cid = 0
-    for i in range(400):
-        cid += 1
-        t = base + dt.timedelta(hours=5 * (i // 2))  # two changes share each time
-        rows.append((cid, 1, names[i % len(names)], "x" if i % 3 else None, "DE", t, t, "crm"))
-    for k in range(2, 12):
-        for j in range(k % 4):
-            cid += 1
-            t = base + dt.timedelta(days=j)
-            rows.append((cid, k, names[(k + j) % 3], None, "FR", t, t, "crm"))
-    rows.append(rows[0])
+    for cid in range(1500):
+        customer = rng.choice([1, 1, *range(2, 60)])
+        time = base + dt.timedelta(minutes=rng.randrange(300) if customer == 1 else 1440 * rng.randrange(6))
+        rows.append((cid, customer, rng.choice(["a", "b", None]), rng.choice(["x", "x", "x", None]), "DE", time, base, "crm"))
     changes = spark.createDataFrame(
-        rows,
+        rows + rows[:40],
         "change_id bigint, customer_id bigint, customer_name string, city string, country string, "
         "change_time timestamp, received_at timestamp, source_system string",
     )
-    tracked = ["customer_name", "city", "country"]
-    plain = h.scd2_from_changes(changes, ["customer_id"], tracked, "change_time", "change_id")
-    from tablewright.operators.windows import day_bucket
-
-    ranged = h.scd2_from_changes(
-        changes, ["customer_id"], tracked, "change_time", "change_id", bucket=day_bucket(F.col("change_time"))
+    step = {"day": 86400, "second": 600}.get(bucket)
+    found = h.scd2_from_changes(
+        changes, ["customer_id"], ["customer_name", "city", "country"], "change_time", "change_id",
+        bucket=step and F.floor(F.unix_timestamp("change_time") / step),
     )
-    cols = plain.columns
-    assert rows_(ranged, cols) == rows_(plain, cols)
-    assert plain.filter("customer_id = 1").count() > 50
+    got = {}
+    for r in found.orderBy("customer_id", "effective_start").collect():
+        version = ((r.customer_name, r.city, r.country), r.active_flag, r.effective_start, r.effective_end)
+        got.setdefault(r.customer_id, []).append(version)
+    feeds = {}
+    for cid, customer, name, city, country, time, *_ in rows:
+        feeds.setdefault(customer, []).append((cid, time, (name, city, country)))
+    assert got == {customer: versions_by_loop(feed) for customer, feed in feeds.items()}
 
 
 def rows_(df, cols):

@@ -62,13 +62,13 @@ def test_compaction_and_clustering_keep_rows(spark, tmp_path):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 7).alias("g"))
     df.repartition(50).write.parquet(src)
     out = str(tmp_path / "compact")
-    n = sinks.compact_files(spark, src, out, target_file_bytes=1024 * 1024)
+    assert sinks.compact_files(spark, src, out, target_file_bytes=1024 * 1024) == [out]
     files = [f for f in (tmp_path / "compact").iterdir() if f.name.endswith(".parquet")]
-    assert n == 1 and len(files) == 1
+    assert len(files) == 1
     assert Counter(r["id"] for r in spark.read.parquet(out).collect()) == Counter(range(5000))
-    n = sinks.compact_files(spark, src, str(tmp_path / "several"), target_file_bytes=20_000)
+    sinks.compact_files(spark, src, str(tmp_path / "several"), target_file_bytes=20_000)
     sizes = [f.stat().st_size for f in (tmp_path / "several").iterdir() if f.name.endswith(".parquet")]
-    assert 1 < len(sizes) <= n and max(sizes) <= 20_000
+    assert 1 < len(sizes) < 25 and max(sizes) <= 20_000
     clustered = str(tmp_path / "clustered")
     sinks.cluster_rewrite(df, clustered, [F.col("g"), F.col("id")], partitions=4)
     back = spark.read.parquet(clustered)

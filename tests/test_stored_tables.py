@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.history import replace_periods
 from tablewright.plans.history import load_customer_dimension
+from tablewright.sources.loads import read_history
 from tablewright.sources import files, sinks
 from tablewright.streaming import ingest
 
@@ -27,18 +28,66 @@ def test_conflict_with_a_column_added_earlier_is_refused(spark, tmp_path):
     assert sorted(map(tuple, out.collect())) == [(1, None), (2, "a"), (4, None), (4, None), (4, None)]
 
 
-def test_evolving_ingest_keeps_added_columns_and_replays_once(spark, tmp_path):
+def test_named_table_gains_the_columns_of_new_files(spark, tmp_path):
     landing, target, state = (str(tmp_path / d) for d in ("in", "out", "state"))
+    ingest_run = lambda: ingest.ingest_into_table(spark, landing, "landed_things", target, state)
     spark.createDataFrame([(1,)], "id int").write.parquet(f"{landing}/run=0")
-    ingest.ingest_evolving(spark, landing, target, state)
+    ingest_run()
     late = spark.createDataFrame([(2, "a")], "id int, added string")
     late.write.parquet(f"{landing}/run=1")
-    out = ingest.ingest_evolving(spark, landing, target, state)
-    assert sorted(map(tuple, out.select("id", "added").collect())) == [(1, None), (2, "a")]
-    replayed = sinks.align_columns(late.withColumn("run", F.lit(1)), out.schema)
-    ingest.write_batch_partition(replayed, target, 1, ingest.BATCH_COLUMN)
-    again = sinks.read_evolving(spark, target, out.schema)
-    assert sorted(map(tuple, again.select("id", "added").collect())) == [(1, None), (2, "a")]
+    for _ in range(2):  # the second run finds nothing new
+        assert ingest_run().columns == ["id", "added"]
+        assert sorted(map(tuple, spark.sql("SELECT id, added FROM landed_things").collect())) == [(1, None), (2, "a")]
+    ingest.write_batch_partition(late, target, 1, ingest.BATCH_COLUMN)  # a replayed batch
+    spark.catalog.refreshTable("landed_things")
+    assert spark.table("landed_things").count() == 2
+    spark.createDataFrame([(3, 5, 1.0)], "id int, added int, more double").write.parquet(f"{landing}/run=2")
+    with pytest.raises(Exception, match="conflicts"):
+        ingest_run()
+    assert spark.table("landed_things").drop(ingest.BATCH_COLUMN).columns == ["id", "added"]
+    assert spark.table("landed_things").count() == 2
+    spark.sql("DROP TABLE landed_things")
+
+
+def test_repeats_are_found_in_later_batches_and_after_a_restart(spark, tmp_path):
+    landing, firsts, repeats, state = (str(tmp_path / d) for d in ("in", "first", "again", "state"))
+    at = dt.datetime(2025, 1, 1)
+    schema = spark.createDataFrame([], "k int, at timestamp, v string").schema
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{name}")
+        source = ingest.file_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+        ingest.split_first_rows(source, ["k", "at"], "at", firsts, repeats, state)
+        return [sorted(map(str, ingest.read_batches(spark, p, schema).select("k", "v").collect())) for p in (firsts, repeats)]
+
+    row = lambda k, v: f"Row(k={k}, v='{v}')"
+    assert land("a", [(1, at, "x"), (1, at, "x"), (2, at, "y")]) == [[row(1, "x"), row(2, "y")], [row(1, "x")]]
+    found = land("b", [(2, at, "y"), (2, at + dt.timedelta(1), "z"), (None, None, "n")])
+    assert found == [[row(1, "x"), row(2, "y"), row(2, "z"), row(None, "n")], [row(1, "x"), row(2, "y")]]
+    assert land("c", [(None, None, "n")])[1] == [row(1, "x"), row(2, "y"), row(None, "n")]
+
+
+def test_large_files_stay_when_small_ones_are_merged(spark, tmp_path):
+    source, out = str(tmp_path / "t"), str(tmp_path / "merged")
+    spark.range(200_000).coalesce(1).write.parquet(source)
+    spark.range(200_000, 201_000).repartition(40).write.mode("append").parquet(source)
+    (large,) = [p for p, size in sinks.data_files(spark, source).items() if size > 100_000]
+    parts = sinks.compact_files(spark, source, out, target_file_bytes=200_000)
+    assert parts == [out, large]
+    assert len(sinks.data_files(spark, out)) == 1
+    assert spark.read.parquet(*parts).distinct().count() == 201_000
+
+
+def test_either_column_of_a_curve_skips_most_files(spark, tmp_path):
+    rows = spark.range(40_000).select((F.col("id") * 7919 % 1000).alias("a"), (F.col("id") * 104729 % 997).alias("b"), F.lit(None).alias("n").cast("int"))
+    rows = rows.union(rows.limit(4000).select(F.lit(1000), "b", "n"))  # a hot value
+    path = str(tmp_path / "curve")
+    sinks.cluster_by_curve(rows, path, [F.col("a"), F.col("b")], 64)
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in "ab" for f in (F.min, F.max)]).collect()
+    assert len(files) >= 32 and spark.read.parquet(path).count() == 44_000
+    for column in "ab":
+        opened = [sum(f[f"min_{column}"] <= v <= f[f"max_{column}"] for f in files) for v in range(0, 1000, 50)]
+        assert max(opened) < 0.45 * len(files)
 
 
 @pytest.mark.parametrize("multi_line", ["true", "false"])
@@ -85,7 +134,7 @@ def test_repeated_dimension_load_changes_nothing(spark, tmp_path):
 
     def run():
         log = sorted(map(tuple, load_customer_dimension(spark, snaps, str(tmp_path / "dim")).collect()))
-        history = spark.read.parquet(str(tmp_path / "dim/history/20250102"))
+        history = read_history(spark, [str(tmp_path / "dim/history" / d) for d in ("20250101", "20250102")])
         incoming = spark.read.parquet(str(tmp_path / "dim/incoming"))
         return log, sorted(map(str, history.collect())), sorted(map(str, incoming.collect()))
 
