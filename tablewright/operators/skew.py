@@ -10,6 +10,7 @@ never of partition layout, so reruns and identical rows get the same salt.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,6 +79,23 @@ def salt_plan(
     return hot.withColumn("salts", n.cast("int"))
 
 
+def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys that hold more than ``share`` of the rows, with their exact counts.
+
+    A sketch of frequent items finds candidates in one pass: each task fills
+    its own and they are merged, so keys are not shuffled. It tracks so many
+    keys that its error stays below a quarter of the share, and no frequent
+    key is missed. Only the candidates, fewer than 2 / share, are then counted.
+    """
+    keys = df.select(F.col(key).alias("key")).filter("key is not null")
+    most = math.ceil(2 / share)
+    found = keys.agg(F.expr(f"approx_top_k(key, {most}, {max(10_000, 16 * most)})").alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    candidates = [item["item"] for item in found["top"] or [] if item["count"] > share * found["rows"] / 2]
+    counted = keys.filter(F.col("key").isin(candidates)) if candidates else keys.limit(0)
+    counts = counted.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(F.col("rows") > share * found["rows"]).select(F.col("key").alias(key), "rows", F.lit(found["rows"]).alias("all_rows"))
+
+
 def heavy_key_plan(df: DataFrame, key: str) -> DataFrame:
     """Salts for each key that holds more rows than an even shuffle partition would.
 
@@ -85,9 +103,8 @@ def heavy_key_plan(df: DataFrame, key: str) -> DataFrame:
     less than 2p, whatever the size of the table: the plan is always small.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = key_counts(df, key)
-    shares = F.col("rows") * parts / counts.agg(F.sum("rows")).scalar()
-    return materialize_plan(counts.filter(shares > 1).withColumn("salts", F.ceil(shares).cast("int")), key)
+    salts = F.ceil(F.col("rows") * parts / F.col("all_rows")).cast("int")
+    return materialize_plan(frequent_keys(df, key, 1 / parts).withColumn("salts", salts), key)
 
 
 def materialize_plan(plan: DataFrame, key: str) -> DataFrame:

@@ -166,3 +166,12 @@ def test_report_keeps_every_line(spark, partitions):
         assert tuple(found) == (120_001, 120_001, 1, 120_001)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_frequent_keys_are_found_and_counted_exactly(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 10 == 0, 7).when(F.col("id") % 10 == 1, F.col("id") % 4 + 100).when(F.col("id") % 10 > 2, F.col("id") * 31).alias("k"))
+    found = {r.k: (r.rows, r.all_rows) for r in skew.frequent_keys(rows.repartition(6), "k", 0.02).collect()}
+    counts = {r.k: r["count"] for r in rows.filter("k is not null").groupBy("k").count().filter("count > 54000 * 0.02").collect()}
+    assert found == {k: (n, 54_000) for k, n in counts.items()} and len(found) == 3
+    assert skew.frequent_keys(rows.limit(0), "k", 0.02).count() == 0
+    assert skew.frequent_keys(spark.range(50_000), "id", 0.02).count() == 0
