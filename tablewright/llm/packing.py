@@ -28,6 +28,7 @@ STEP = 8
 #: Padded tokens numbered in one task; the last batch of each such share may be partly filled.
 SHARE_TOKENS = 4_000_000
 TOKEN = r"\s*\S+(?:\s+\z)?"
+PIECE = r"(?:\s*+\S++){{1,{}}}+(?:\s+\z)?"
 
 
 def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -67,8 +68,9 @@ def pack(
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     n_all = F.regexp_count("text", F.lit(TOKEN))
     n_pieces = F.ceil(F.col("n_all") / max_tokens).cast("int")
-    pieces = rows.withColumn("n_all", n_all).where("n_all > 0").withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    pieces = pieces.withColumn("n_tokens", F.least(F.lit(max_tokens), F.col("n_all") - F.col("piece") * max_tokens))
+    counted = rows.withColumn("n_all", n_all).where("n_all > 0")
+    n_tokens = F.least(F.lit(max_tokens), F.col("n_all") - F.col("piece") * max_tokens)
+    pieces = counted.select("n_all", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")).withColumn("n_tokens", n_tokens)
     rounded = (F.ceil(F.col("n_tokens") / STEP) * STEP).cast("int")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy(rounded.alias("length")).count().collect()}
     lengths = bucket_lengths(histogram, buckets)
@@ -82,11 +84,11 @@ def pack(
         total = length * sum(n for x, n in histogram.items() if low < x <= length)
         shares, low = F.when(F.col("padded_tokens") == length, -(-total // SHARE_TOKENS) or 1).otherwise(shares), length
 
-    own = F.when(F.col("n_all") <= max_tokens, F.col("text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), F.col("piece") * max_tokens + 1, F.lit(max_tokens)), "")
-    )
-    placed = pieces.withColumn("padded_tokens", padded).select(
-        "id", "piece", own.alias("text"), "n_tokens", "padded_tokens", F.pmod(F.xxhash64("id", "piece"), shares).alias("share")
+    # a text is cut once into all its pieces
+    own = F.when(F.col("n_all") <= max_tokens, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(PIECE.format(max_tokens)), F.lit(0)))
+    cut = counted.select("id", "n_all", F.posexplode(own).alias("piece", "text")).withColumn("n_tokens", n_tokens)
+    placed = cut.withColumn("padded_tokens", padded).select(
+        "id", "piece", "text", "n_tokens", "padded_tokens", F.pmod(F.xxhash64("id", "piece"), shares).alias("share")
     )
     place = F.row_number().over(Window.partitionBy("padded_tokens", "share").orderBy("id", "piece")) - 1
     per_batch = F.greatest(F.floor(F.lit(batch_tokens) / F.col("padded_tokens")), F.lit(1))

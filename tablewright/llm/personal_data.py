@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 PRECISION = 0.98
 EXAMPLES = 8000
+LOT = 64
 
 #: The exact forms. Possessive loops and the condition on what precedes a match only save time on long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -44,18 +45,24 @@ HINTS = r"(?i)\b(?:tel|phone|mobile|call|fax|whatsapp|mail|e-mail|contact|card|v
 FEATURES = ("digits", "letters", "dots", "dashes", "spaces", "brackets", "groups", "first", "last", "longest", "at", "valid", "hint")
 
 
-def find_spans(text: Column, pattern: str) -> Column:
-    """(start, end, text) of all matches, in code points: lengths of the matches and of what lies between them add up."""
-    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,text:string>>)").alias("found"))
+def running_sums(numbers: Column) -> Column:
+    """Sums of the first items of an array. Adding the item 1, 2, 4, ... places before takes as many passes as the length has bits."""
+    steps = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(sums, lambda x, k: x + F.coalesce(F.get(sums, k - step), F.lit(0))))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("text")))).alias("found"))
 
+def find_spans(text: Column, pattern: str) -> Column:
+    """(start, end, text, before) of all matches, in code points: lengths of the matches and of what lies between them add up.
+
+    ``before`` is what comes before a match, back to the end of the second match before it.
+    """
+    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, start, add, lambda s: s["found"])
+    last = F.concat(F.array(F.lit(None).cast("struct<gap:string,match:string>")), pairs)
+    before = F.zip_with(pairs, last, lambda x, y: F.concat(F.coalesce(y["gap"], F.lit("")), F.coalesce(y["match"], F.lit("")), x["gap"]))
+    ends = running_sums(F.transform(pairs, lambda x: F.length(x["gap"]) + F.length(x["match"])))
+    found = F.arrays_zip(matches.alias("text"), ends.alias("end"), F.slice(before, F.lit(1), F.size(matches)).alias("before"))
+    return F.transform(found, lambda x: F.struct((x["end"] - F.length(x["text"])).alias("start"), x["end"].alias("end"), x["text"].alias("text"), x["before"].alias("before")))
 
 
 def _digits(text: Column) -> Column:
@@ -77,7 +84,7 @@ def _is_ip(text: Column) -> Column:
 def exact_spans(text: Column) -> dict[str, Column]:
     """The exact forms of each kind; matches that fail their check are dropped."""
     count = lambda x: F.length(_digits(x["text"]))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string>>)")
+    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string,before:string>>)")
     digits = text.rlike("[0-9][0-9. -]{6}")
     return {
         "email": F.when(F.contains(text, F.lit("@")), find_spans(text, EMAIL)).otherwise(none),
@@ -172,8 +179,8 @@ def train(spark: SparkSession, examples: int = EXAMPLES, precision: float = PREC
 
 
 def _proposals(text: Column) -> Column:
-    hints = lambda x: F.substring(text, F.greatest(x["start"] - 19, F.lit(1)), F.least(x["start"], F.lit(20)))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string>>)")
+    hints = lambda x: F.substring(x["before"], -20, 20)
+    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string,before:string>>)")
     spelt = text.rlike(r"(?i)@|[\[(]at[\])]| at [a-z0-9-]+(?:\.[a-z]| dot |[\[( ]dot[\]) ])")
     found = F.concat(
         F.when(spelt, find_spans(text, SPELT_EMAIL)).otherwise(none),
@@ -209,17 +216,29 @@ def redact(documents: DataFrame, text_column: str = "text", personal: Callable[[
     """Replace each span by its kind in brackets; all other text and columns stay."""
     found = find_personal_data(documents, text_column, personal)
     kinds = F.array(*[F.lit(f"[{k}]") for k in KINDS])
-    order = F.array_sort(F.transform(F.concat("exact", "added"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    # columns of their own, as what a lambda refers to is otherwise worked out for each item
+    ordered = F.array_sort(F.transform(F.concat("exact", "added"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     text = F.col(text_column)
 
-    def add(state: Column, x: Column) -> Column:
-        return F.when(x["end"] <= state["at"], state).otherwise(
-            F.struct(
-                x["end"].alias("at"),
-                F.concat(state["text"], F.substring(text, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0))), F.get(kinds, x["kind"])).alias("text"),
-            )
-        )
+    # Spans are replaced some at a time, each lot in its own part of the text, so that no long text is copied for each span.
+    order, lots, reached = map(F.col, ("spans in order", "lots of spans", "ends of lots"))
+    in_lots = F.transform(F.sequence(F.lit(0), F.floor((F.size(order) - 1) / LOT).cast("int")), lambda k: F.slice(order, k * LOT + 1, F.lit(LOT)))
+    last_end = lambda lot: F.array_max(F.transform(lot, lambda x: x["end"]))
+    ends_of_lots = F.aggregate(lots, F.array(F.lit(0)), lambda ends, lot: F.concat(ends, F.array(F.greatest(F.element_at(ends, -1), last_end(lot)))))
+
+    def replaced(part: Column, first: Column, lot: Column) -> Column:
+        def add(state: Column, x: Column) -> Column:
+            between = F.substring(part, state["at"] - first + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
+            after = F.struct(x["end"].alias("at"), F.concat(state["text"], between, F.get(kinds, x["kind"])).alias("text"))
+            return F.when(x["end"] <= state["at"], state).otherwise(after)
 
-    clean = F.aggregate(order, start, add, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("exact") + F.size("added") > 0, clean).otherwise(text)).select(documents.columns)
+        return F.aggregate(lot, F.struct(first.alias("at"), F.lit("").alias("text")), add, lambda state: state["text"])
+
+    parts = F.transform(
+        F.zip_with(lots, F.slice(reached, F.lit(1), F.size(lots)), lambda lot, first: F.struct(lot.alias("lot"), first.alias("first"))),
+        lambda x: F.struct(x["lot"].alias("lot"), x["first"].alias("first"), F.substring(text, x["first"] + 1, F.greatest(last_end(x["lot"]) - x["first"], F.lit(0))).alias("part")),
+    )
+    rest = F.substring(text, F.element_at(reached, -1) + 1, F.length(text))
+    clean = F.concat(F.array_join(F.transform(parts, lambda x: replaced(x["part"], x["first"], x["lot"])), ""), rest)
+    split = found.withColumn("spans in order", ordered).withColumn("lots of spans", in_lots).withColumn("ends of lots", ends_of_lots)
+    return split.withColumn(text_column, F.when(F.size(order) > 0, clean).otherwise(text)).select(documents.columns)

@@ -185,3 +185,12 @@ def test_empty_tables(spark):
     assert packing.pack(none).count() == 0
     assert decontamination.find_overlaps(none, benchmark).count() == 0
     assert language.train(none) is None
+
+
+def test_redaction_of_a_text_full_of_personal_data(spark):
+    rng = random.Random(12)  # made-up addresses and numbers
+    pieces = {"[email]": lambda: f"u{rng.randrange(99)}@x.org", "[ip]": lambda: f"10.0.{rng.randrange(256)}.1", "[phone]": lambda: f"+49301{rng.randrange(10**6):06}"}
+    chosen = [rng.choice(list(pieces)) for _ in range(1500)]
+    text, clean = "é; ".join(pieces[k]() for k in chosen) + " end", "é; ".join(chosen) + " end"
+    found = personal_data.redact(make_documents(spark, [text, "", None, "nothing"]), personal=lambda values: F.lit(False)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [clean, "", None, "nothing"]
