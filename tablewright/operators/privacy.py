@@ -1,4 +1,4 @@
-"""Personal-data protection: validity flags, masks, split and audit.
+"""Personal-data protection: validity flags, masks, split, audit and erasure.
 
 A policy maps columns to actions. Validity is judged on the unmasked value;
 masks keep NULL as NULL. Everything is one projection, so protecting a table
@@ -11,11 +11,13 @@ number can be recovered by enumeration). Pass ``secret`` to key them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablewright.sources.sinks import write_table
+
 ACTIONS = ("mask_domain", "hash", "mask_last4", "redact", "tokenize_deterministic")
 
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+$"
@@ -111,3 +113,17 @@ def audit(df: DataFrame, policy: Mapping[str, str], table_name: str) -> DataFram
         ]
     )
     return counted.select(F.inline(rows)).withColumn("audited_at", F.current_timestamp())
+
+
+def erase(df: DataFrame, people: DataFrame, key: str, columns: Sequence[str], out_path: str) -> dict[str, int]:
+    """Write the table with ``columns`` set to NULL in the rows of ``people`` (distinct keys); no row is dropped.
+
+    Returns how many non-NULL values each column lost, and under "" the number
+    of rows of these people. Both are counted while the table is written.
+    """
+    marked = df.join(people.select(F.col(key).alias("__person")), F.col(key) == F.col("__person"), "left")
+    theirs, seen = F.col("__person").isNotNull(), Observation()
+    had = [F.count_if(theirs & F.col(c).isNotNull()).alias(c) for c in columns]
+    counted = marked.observe(seen, F.count_if(theirs).alias("__rows"), *had)
+    write_table(counted.select(*[F.when(~theirs, F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns]), out_path, "errorifexists")
+    return {"": seen.get.get("__rows", 0), **{c: seen.get.get(c, 0) for c in columns}}

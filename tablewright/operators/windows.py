@@ -302,6 +302,15 @@ def with_even_ranges(df: DataFrame, number: Column, out: str, like: DataFrame |
     return cutter.transform(df.withColumn("__number", as_double)).drop("__number").withColumn(out, F.col(out).cast("int"))
 
 
+def beside(df: DataFrame, keys: list[str], rng: str, value: Column, out: str, after: bool) -> DataFrame:
+    """Add ``value`` of the key's next (or previous) row by ``__t``, also across the edges of ranges."""
+    step, nearest = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    edges = df.groupBy(*keys, rng).agg(nearest(value, "__t").alias("__edge"))
+    beyond = edges.select(*keys, rng, step("__edge").over(Window.partitionBy(*keys).orderBy(rng)).alias("__beyond"))
+    near = df.withColumn(out, step(value).over(Window.partitionBy(*keys, rng).orderBy("__t")))
+    return near.join(beyond, [*keys, rng], "left").withColumn(out, F.coalesce(out, "__beyond")).drop("__beyond")
+
+
 def ranks_skew_safe(df: DataFrame, key: str, value: str, tie_breaker: str) -> DataFrame:
     """row_num, rnk and dense_rnk per ``key`` by ``value`` descending (NULLs last).
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import fnmatch
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tablewright.operators import privacy, profile
 from tablewright.operators import quality as q
 from tablewright.operators.shaping import map_columns, sample_by_key_hash
 from tablewright.plans.common import table
-from tablewright.session import fresh_path, stored
-from tablewright.sources.sinks import replace_where
+from tablewright.session import fresh_path, stored, work_root
+from tablewright.sources.sinks import replace_where, write_table
 
 CUSTOMER_POLICY = {
     "email": "mask_domain",
@@ -24,6 +25,12 @@ CUSTOMER_POLICY = {
     "dob": "redact",
     "address": "tokenize_deterministic",
 }
+# What must go from each table once a customer has left.
+PERSONAL_COLUMNS = {
+    "customer_master": ["customer_name", "email", "ssn", "phone", "dob", "address", "billing_address"],
+    "dim_snapshots": ["customer_name", "city"],
+    "profile_changes": ["customer_name", "city"],
+}
 # Stored column name to finance's name for it; the two address columns swap names.
 FINANCE_NAMES = {
     "customer_id": "customer_no",
@@ -33,6 +40,7 @@ FINANCE_NAMES = {
     "monthly_income": "income",
     "credit_limit": "limit",
 }
+AUDIT_TABLE = "customer_audit"
 DRAFT_RULES = "customers_draft"
 NUMERIC_PROFILE_COLUMNS = ["age", "monthly_income", "savings"]
 
@@ -56,16 +64,19 @@ def pii_protect_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
         protected.filter(~F.col("all_valid")).write.parquet(quarantine)
     finally:
         protected.unpersist()
-    audit_path = f"{fresh_path(spark, 'pii_audit')}"
-    privacy.audit(raw, CUSTOMER_POLICY, "customer_master").write.mode("append").parquet(audit_path)
+    _audit_customers(spark, raw)
     return spark.read.parquet(silver).unionByName(spark.read.parquet(quarantine))
 
 
 def pii_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per protected column: action, valid and invalid counts, appended to an audit table."""
-    path = fresh_path(spark, "pii_audit")
-    customers = table(spark, tables_dir, "customer_master")
-    privacy.audit(customers, CUSTOMER_POLICY, "customer_master").write.mode("append").parquet(path)
+    """Per protected column: action, valid and invalid counts of this run, which stay in the audit table."""
+    return _audit_customers(spark, table(spark, tables_dir, "customer_master"))
+
+
+def _audit_customers(spark: SparkSession, customers: DataFrame) -> DataFrame:
+    """Add this run's rows to the audit table, where each run has a partition of its own, and return them."""
+    path = f"{work_root(spark)}/{AUDIT_TABLE}/run_id={uuid.uuid4().hex}"
+    write_table(privacy.audit(customers, CUSTOMER_POLICY, "customer_master"), path, "errorifexists")
     return spark.read.parquet(path)
 
 
@@ -210,3 +221,17 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         out = prof if out is None else out.unionByName(prof)
     return out
+
+
+def erase_departed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set the personal columns of customers who left the dimension to NULL in all tables, and count what was erased."""
+    snapshots = table(spark, tables_dir, "dim_snapshots")
+    last_seen = snapshots.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("snapshot_date").alias("last_seen"))
+    latest = snapshots.agg(F.max("snapshot_date")).first()[0]
+    gone = F.coalesce(F.col("last_seen") < F.lit(latest), F.lit(latest is not None))
+    departed = stored(last_seen.filter(gone).select("customer_id"), "departed_customers")
+    erased = []
+    for name, columns in PERSONAL_COLUMNS.items():
+        counts = privacy.erase(table(spark, tables_dir, name), departed, "customer_id", columns, fresh_path(spark, f"{name}_erased"))
+        erased += [(name, c, counts[""], counts[c]) for c in columns]
+    return spark.createDataFrame(erased, "table_name string, column_name string, customer_rows long, erased_values long")

@@ -19,7 +19,7 @@ from tablewright.functions.columns import (
     sha256_text,
     utc_date,
 )
-from tablewright.operators import daily_profile, joins, versions
+from tablewright.operators import daily_profile, joins, revisions, versions
 from tablewright.operators import quality as q
 from tablewright.operators.shaping import load_window, stamp_audit
 from tablewright.operators.skew import heavy_key_plan, salted_join
@@ -416,3 +416,18 @@ def profile_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     for rows in (feed.filter(F.col("ingested_at") < F.lit(last)), feed.filter(F.col("ingested_at") >= F.lit(last))):
         daily_profile.add_days(rows.withColumn("landed_day", utc_date("ingested_at")), "landed_day", path)
     return daily_profile.profiles_by_day(spark.read.parquet(path), "landed_day")
+
+
+def market_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of the daily market totals, by the month whose landed lines caused it."""
+    feed, root = table(spark, tables_dir, "order_feed"), fresh_path(spark, "market_totals")
+    month = F.trunc(utc_date("ingested_at"), "month")
+    lines = with_status(with_order_day(feed)).withColumn("run_month", month)
+    last = lines.agg(F.max("run_month")).first()[0]
+    # the earlier months at once, then the last one by itself, as a monthly run would
+    for rows in (lines.filter(F.col("run_month") < F.lit(last)), lines.filter(F.col("run_month") == F.lit(last))):
+        totals = revisions.add_runs(
+            rows, "run_month", versions.ORDER_LINE_KEY, "event_time", ["market", "order_day"], "total_amount",
+            F.col("status").isNull() | (F.col("status") != "CANCELLED"), root,
+        )
+    return revisions.revisions(totals, "run_month")
