@@ -39,6 +39,8 @@ MIN_SHARE = 0.8
 MIN_WORDS = 8
 FULL_WORDS = 13
 BLOCK_WORDS = 2_000_000
+#: Hits, or words of items laid over a text, that are held at a time.
+AT_ONCE = 4_000_000
 
 _U = np.uint64
 
@@ -90,10 +92,24 @@ def _seeds(items: list, texts: list, short: bool) -> Seeds:
     return Seeds(items, masks, found.hash, begin, hashes, item, at - begin[item], screen)
 
 
-def _hits(seeds: Seeds, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Distinct hits as columns of: text, item, and the word where the item would begin."""
-    rows, begins, items = [], [], []
-    shift = _U(65 - len(seeds.screen).bit_length())
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to about ``AT_ONCE``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE)) + 1
+    for start, end in zip(np.r_[0, cuts], np.r_[cuts, len(sizes)]):
+        if end > start:
+            yield slice(start, end)
+
+
+def _hits(seeds: Seeds, row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hits: text, item, and the word where the item would begin.
+
+    Repeated words hit at many places, so hits are reduced to distinct ones
+    slice by slice, each as one number: its place, shifted so that items that
+    stick out of a text don't run into the next, times the number of items.
+    """
+    found = [np.zeros(0, dtype=np.int64)]
+    shift, items = _U(65 - len(seeds.screen).bit_length()), len(seeds.items)
+    longest = int(np.diff(seeds.begin).max())
     for number, (at, own) in enumerate(_masked(seeds.masks, row, hashes)):
         maybe = np.flatnonzero(seeds.screen[own >> shift])
         at, own = at[maybe], own[maybe]
@@ -104,25 +120,31 @@ def _hits(seeds: Seeds, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
             at, own = at[new], own[new]
         left = np.searchsorted(seeds.hash, own, side="left")
         many = np.searchsorted(seeds.hash, own, side="right") - left
-        seed = np.repeat(left - np.cumsum(many) + many, many) + np.arange(many.sum())
-        begins.append(np.repeat(at, many) - seeds.at[seed])
-        items.append(seeds.item[seed])
-        rows.append(np.repeat(row[at], many))
-    return np.unique(np.stack([np.concatenate(x) for x in (rows, items, begins)]), axis=1)
+        for part in _slices(many):
+            n = many[part]
+            seed = np.repeat(left[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            place = np.repeat(at[part] + (row[at[part]] + 1) * longest, n) - seeds.at[seed]
+            found.append(np.unique(place * items + seeds.item[seed]))
+    place, item = np.divmod(np.unique(np.concatenate(found)), items)
+    rows, first = np.unique(row, return_index=True)
+    text = rows[np.searchsorted(first + rows * longest, place, side="right") - 1] if len(place) else place
+    return text, item, place - (text + 1) * longest
 
 
 def best_runs(equal: np.ndarray, begin: np.ndarray, share: float = MIN_SHARE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per segment of ``equal``: start and end of the best run whose share of equal words is
     ``share`` at least, and its equal words. An equal word adds 1, another one takes away so much
-    that a sum of 0 means exactly that share."""
+    that a sum of 0 means exactly that share. Sums are whole multiples of 2**-20, so they are exact
+    however many segments there are; one unit for each unequal word prefers the longer of two equal runs."""
     sizes = np.diff(begin)
     segment = np.repeat(np.arange(len(sizes)), sizes + 1)
     heads = begin[:-1] + np.arange(len(sizes))
-    score = np.ones(len(segment))
+    one = 1 << 20
+    score = np.empty(len(segment), dtype=np.int64)
     body = np.ones(len(segment), dtype=bool)
     body[heads] = False
-    score[body] = np.where(equal, 1.0, -share / (1 - share) + 1e-9)
-    score[heads] = -10.0 * (len(equal) + 1)  # a new segment starts below all before
+    score[body] = np.where(equal, one, 1 - round(one * share / (1 - share)))
+    score[heads] = -one * (1 + np.r_[0, sizes[:-1]])  # a new segment starts below all before
     total = np.cumsum(score)
     low = np.minimum.accumulate(total)
     low_at = np.maximum.accumulate(np.where(total == low, np.arange(len(total)), 0))
@@ -143,18 +165,19 @@ def _overlaps(seeds: Seeds, texts: pa.Array) -> dict[str, np.ndarray]:
     found = words(texts)
     row, item, place = _hits(seeds, found.row, found.hash)
     sizes = seeds.begin[item + 1] - seeds.begin[item]
-    begin = np.r_[0, np.cumsum(sizes)]
-    within = np.arange(begin[-1]) - np.repeat(begin[:-1], sizes)
-    own = np.repeat(place, sizes) + within
     first, last = np.searchsorted(found.row, row), np.searchsorted(found.row, row, side="right")
-    there = (own >= np.repeat(first, sizes)) & (own < np.repeat(last, sizes))
-    if not len(item):
-        return {k: np.zeros(0, dtype=np.int64) for k in ("row", "item", "start", "words", "equal")}
-    equal = there & (found.hash[np.where(there, own, 0)] == seeds.words[np.repeat(seeds.begin[item], sizes) + within])
-    start, end, matched = best_runs(equal, begin)
-    alike = np.add.reduceat(equal, begin[:-1], dtype=np.int64)
-    whole = alike >= MIN_SHARE * sizes
-    start, end, matched = np.where(whole, 0, start), np.where(whole, sizes, end), np.where(whole, alike, matched)
+    start, end, matched = (np.zeros(len(item), dtype=np.int64) for _ in range(3))
+    for part in _slices(sizes):
+        n = sizes[part]
+        begin = np.r_[0, np.cumsum(n)]
+        within = np.arange(begin[-1]) - np.repeat(begin[:-1], n)
+        own = np.repeat(place[part], n) + within
+        there = (own >= np.repeat(first[part], n)) & (own < np.repeat(last[part], n))
+        equal = there & (found.hash[np.where(there, own, 0)] == seeds.words[np.repeat(seeds.begin[item[part]], n) + within])
+        a, b, count = best_runs(equal, begin)
+        alike = np.add.reduceat(equal, begin[:-1], dtype=np.int64)
+        whole = alike >= MIN_SHARE * n
+        start[part], end[part], matched[part] = np.where(whole, 0, a), np.where(whole, n, b), np.where(whole, alike, count)
     keep = np.flatnonzero(matched >= MIN_SHARE * np.minimum(FULL_WORDS, sizes))
     keep = keep[np.lexsort((place[keep], -matched[keep], item[keep], row[keep]))]
     new = np.r_[True, (np.diff(row[keep]) != 0) | (np.diff(item[keep]) != 0)][: len(keep)]

@@ -194,3 +194,23 @@ def test_redaction_of_a_text_full_of_personal_data(spark):
     text, clean = "é; ".join(pieces[k]() for k in chosen) + " end", "é; ".join(chosen) + " end"
     found = personal_data.redact(make_documents(spark, [text, "", None, "nothing"]), personal=lambda values: F.lit(False)).orderBy("doc_id").collect()
     assert [r.text for r in found] == [clean, "", None, "nothing"]
+
+
+def test_best_runs_equal_brute_force_in_any_number_of_segments():
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 25, 3000)
+    begin = np.r_[0, np.cumsum(sizes)]
+    equal = rng.random(begin[-1]) < 0.75
+    starts, ends, counts = decontamination.best_runs(equal, begin)
+    for a, b, start, end, count in zip(begin, begin[1:], starts, ends, counts):
+        own = equal[a:b].astype(int)
+        assert count == own[start:end].sum()
+        # one equal word outweighs a quarter of an unequal one; of equal sums the longest run wins
+        worth = max((5 * own[i:k].sum() - 4 * (k - i), k - i) for i in range(len(own)) for k in range(i, len(own) + 1))
+        assert (5 * count - 4 * (end - start), end - start) == worth
+
+
+def test_an_item_of_one_repeated_word_is_found_in_a_long_text_of_that_word():
+    seeds = decontamination._seeds([7], ["so " * 20], short=True)
+    found = decontamination._overlaps(seeds, pa.array(["so " * 19, None, "and " + "so " * 300_000]))
+    assert {k: v.tolist() for k, v in found.items()} == {"row": [0, 2], "item": [0, 0], "start": [0, 1], "words": [20, 20], "equal": [19, 20]}
