@@ -40,7 +40,7 @@ MIN_WORDS = 8
 FULL_WORDS = 13
 BLOCK_WORDS = 2_000_000
 #: Hits, or words of items laid over a text, that are held at a time.
-AT_ONCE = 4_000_000
+AT_ONCE = 1_000_000
 
 _U = np.uint64
 
