@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, language, near_duplicates, packing, personal_data, simhash, toxicity
+from tablewright.llm import decontamination, jobs, language, near_duplicates, packing, personal_data, simhash, toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, item_id string, score string"
 
@@ -158,6 +158,16 @@ def test_personal_data_is_found_and_replaced(spark):
     assert [r.n > 0 for r in personal_data.find_personal_data(wider, personal=judge).orderBy("doc_id").select(F.size("added").alias("n")).collect()] == [True, True, False]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # made-up addresses and numbers
+    texts = ["a@x.org b@x.org, 10.0.0.1", "+1 (212) 555-0100 or +1 (212) 555-0101 or c@x.org", "card 4111 1111 1111 1111, 10.0.0.1, 10.0.0.2, 10.0.0.3", "", None]
+    make_documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(2, 1, 0, 0), (1, 0, 0, 2), (0, 3, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    base = "email:0:7,email:8:15,ip:17:25"
+    assert [rows[0].spans, rows[0].base_sha256] == [base, hashlib.sha256(base.encode()).hexdigest()]
+
+
 def test_pieces_give_the_texts_again(spark, texts):
     rows = packing.pack(make_documents(spark, texts), max_tokens=64, batch_tokens=256, buckets=4).collect()
     for k, text in enumerate(texts):
