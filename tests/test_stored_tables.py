@@ -67,6 +67,20 @@ def test_repeats_are_found_in_later_batches_and_after_a_restart(spark, tmp_path)
     assert land("c", [(None, None, "n")])[1] == [row(1, "x"), row(2, "y"), row(None, "n")]
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    source, context = str(tmp_path / "t"), spark.sparkContext
+    spark.range(150).withColumn("part", F.col("id")).coalesce(4).write.partitionBy("part").parquet(source)
+    context.setJobGroup("merge 150 folders", "")
+    try:
+        (out,) = sinks.compact_files(spark, source, str(tmp_path / "merged"))
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("merge 150 folders") for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.read.parquet(out).count() == 150
+    assert max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
+
+
 def test_large_files_stay_when_small_ones_are_merged(spark, tmp_path):
     source, out = str(tmp_path / "t"), str(tmp_path / "merged")
     spark.range(200_000).coalesce(1).write.parquet(source)
