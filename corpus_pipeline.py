@@ -14,19 +14,31 @@ from tablewright.llm import decontamination, language, near_duplicates, packing,
 from tablewright.llm.jobs import table
 from tablewright.session import fresh_path
 
+#: Texts that a Python worker gets at once. Outside the heap, a task needs several times as much,
+#: and executors keep most of it between stages.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the batches of texts by their bytes; Spark's own bound of 10,000 rows lets them grow with the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
+    small_batches(spark)
     return language.identify(docs, language.train(docs, order=F.xxhash64("doc_id")), keep=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
+    small_batches(spark)
     return decontamination.drop_contaminated(docs, table(spark, tables_dir, "benchmark"))
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewright.llm import decontamination, jobs, language, near_duplicates, packing, personal_data, simhash, toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, item_id string, score string"
@@ -224,3 +225,14 @@ def test_an_item_of_one_repeated_word_is_found_in_a_long_text_of_that_word():
     seeds = decontamination._seeds([7], ["so " * 20], short=True)
     found = decontamination._overlaps(seeds, pa.array(["so " * 19, None, "and " + "so " * 300_000]))
     assert {k: v.tolist() for k, v in found.items()} == {"row": [0, 2], "item": [0, 0], "start": [0, 1], "words": [20, 20], "equal": [19, 20]}
+
+
+def test_pipeline_bounds_batches_by_their_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    few = spark.createDataFrame([(1, "some words"), (2, "other words")], "doc_id long, text string")
+    corpus_pipeline.without_near_duplicates(spark, few, "")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))  # 30 MB in one partition
+    assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) < 2 * corpus_pipeline.BATCH_BYTES
